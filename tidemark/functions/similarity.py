@@ -25,9 +25,16 @@ def sim(a: str, b: str) -> float:
     return SequenceMatcher(None, a.lower(), b.lower()).ratio()
 
 
-def _sim_series(a: pd.Series, b: pd.Series) -> pd.Series:
-    out = [None if (x is None or y is None) else sim(x, y) for x, y in zip(a, b)]
-    return pd.Series(out, dtype="float64")
+def _make_sim_udf():
+    # Built inside a function so the UDF ships by value: executors need only
+    # the standard library, not this package.
+    def sim_series(a: pd.Series, b: pd.Series) -> pd.Series:
+        from difflib import SequenceMatcher as _SM
 
+        out = [None if (x is None or y is None) else _SM(None, x.lower(), y.lower()).ratio() for x, y in zip(a, b)]
+        return pd.Series(out, dtype="float64")
 
-sim_udf = F.pandas_udf(_sim_series, T.DoubleType())
+    return F.pandas_udf(sim_series, T.DoubleType())
+
+
+sim_udf = _make_sim_udf()

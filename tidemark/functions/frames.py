@@ -43,6 +43,14 @@ def first_k_values(df: DataFrame, value: str | Column, order: Sequence[Column],
     return top.agg(F.transform(packed, lambda s: s["_v"]).alias(alias))
 
 
+def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Add the columns of a one-row result to every row of ``df``.
+
+    The one-row side is broadcast, so ``df`` is not shuffled.
+    """
+    return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalars.withColumn("_one", F.lit(1))), "_one").drop("_one")
+
+
 def asc_nulls_first_key(c: str | Column) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.asc_nulls_first()

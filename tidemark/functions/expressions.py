@@ -130,7 +130,7 @@ def uuid_from_text(c: str | Column) -> Column:
 def numeric_or_null(c: str | Column) -> Column:
     """Double value of plain numeric text (or of a number), else null."""
     s = F.trim(col_of(c).cast("string"))
-    return F.when(s.rlike(NUMERIC_TEXT), F.try_cast(s, "double"))
+    return F.when(s.rlike(NUMERIC_TEXT), s.try_cast("double"))
 
 
 def collapse_ws(c: str | Column) -> Column:

@@ -6,10 +6,14 @@ full run; :func:`clean_events` runs them all in order.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import assess, clean
+from tidemark.session import output_dir
+from tidemark.sources.sinks import run_id_of, write_cleaned, write_results
 from tidemark.sources.tables import read_table
 
 
@@ -19,18 +23,19 @@ def _events(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """First row per raw event id."""
-    return clean.dedup_by_key(_events(spark, folder))
+    return clean.dedup_by_key(_events(spark, folder)).select("ord", "event_id")
 
 
 def dedup_similar(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate summaries within a company removed, after key deduplication."""
-    return clean.dedup_similar(clean.dedup_by_key(_events(spark, folder)))
+    out = clean.dedup_similar(clean.dedup_by_key(_events(spark, folder)))
+    return out.select("ord", "company_name", "summary", "confidence")
 
 
 def dedup_composite(spark: SparkSession, folder: str) -> DataFrame:
     """First row per (company, category, effective date), after the two steps before it."""
     df = clean.dedup_similar(clean.dedup_by_key(_events(spark, folder)))
-    return clean.dedup_composite(df)
+    return clean.dedup_composite(df).select("ord", "company_name", "category", "effective_date")
 
 
 def standardize_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +102,30 @@ def row_quality_score(spark: SparkSession, folder: str) -> DataFrame:
     return clean.row_quality_score(_events(spark, folder)).select("ord", "data_quality_score", "was_cleaned")
 
 
+CLEANED_COLUMNS = [
+    "ord", "event_id", "summary", "category", "found_at", "effective_date", "article_published_at", "confidence",
+    "location", "location_raw", "amount", "amount_raw", "amount_normalized", "company_name",
+    "data_quality_score", "was_cleaned", "cleaning_timestamp",
+]
+
+
+def clean_and_write(spark: SparkSession, raw: DataFrame, as_of: datetime = assess.DEFAULT_AS_OF,
+                    out_folder: str | None = None) -> DataFrame:
+    """Clean ``raw``, write the cleaned rows (Parquet and CSV) and the cleaning
+    statistics under the run id, and return the cleaned rows read back from
+    the written Parquet, so later steps start from stored data."""
+    out_folder = out_folder or output_dir(spark)
+    run_id = run_id_of(as_of)
+    audited = clean.clean_events_audited(raw, as_of).checkpoint(eager=True)
+    cleaned = audited.drop(*clean.AUDIT_COLUMNS)
+    paths = write_cleaned(cleaned, out_folder, run_id)
+    write_results(clean.cleaning_stats(raw, audited), out_folder, "cleaning_stats", run_id)
+    return spark.read.parquet(paths["parquet"]).filter(F.col("run_id") == run_id).drop("run_id")
+
+
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The fully cleaned flat event table."""
-    return clean.clean_events(_events(spark, folder))
+    """The fully cleaned flat event table, as written for the run."""
+    return clean_and_write(spark, _events(spark, folder)).select(*CLEANED_COLUMNS)
 
 
 def clean_by_file(spark: SparkSession, folder: str) -> DataFrame:

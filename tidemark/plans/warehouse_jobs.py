@@ -127,10 +127,14 @@ def load_warehouse_from_files(spark: SparkSession, folder: str, as_of: datetime
 
 def load_warehouse_from_flat(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Load the cleaned flat event table into events, companies and the bridge."""
+    return load_flat(spark, _cleaned(spark, folder), read_table(spark, folder, "dw_events"), as_of)
+
+
+def load_flat(spark: SparkSession, cleaned: DataFrame, loaded_events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
+    """Load cleaned flat rows; ``loaded_events`` holds the ids already in the warehouse."""
     run_id = run_id_of(as_of)
-    cleaned = _cleaned(spark, folder)
     facts = warehouse.fact_from_flat(cleaned, keep=["ord"])
-    events = warehouse.check_constraints(facts, read_table(spark, folder, "dw_events"), ["ord"]).checkpoint(eager=True)
+    events = warehouse.check_constraints(facts, loaded_events, ["ord"]).checkpoint(eager=True)
     companies = _accept_unless(warehouse.companies_from_flat(cleaned), [])
     ok_events = events.filter("accepted").select(F.col("event_id").alias("_ok")).distinct()
     bridge = warehouse.bridge_from_flat(cleaned).join(ok_events, F.col("event_id") == F.col("_ok"), "left")

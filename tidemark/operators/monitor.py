@@ -276,3 +276,129 @@ __all__ = [
     "top_categories", "latest_quality_summary", "quality_trends", "threshold_breaches", "metric_alerts",
     "priority_issues", "improvement_roadmap", "MICROS_PER_DAY",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) stating what each monitoring query returns, over
+# the warehouse tables registered as views under their own names. Tests run
+# these next to the DataFrame jobs and compare the results.
+
+_JOINED_SQL = """
+    SELECT e.event_id, e.summary, e.category, e.confidence, e.found_at, e.effective_date, e.location,
+           e.amount, e.data_quality_score, c.company_id, c.name AS company_name, c.domain, c.industry,
+           b.relationship_type
+    FROM dw_events e
+    JOIN dw_event_companies b ON e.event_id = b.event_id
+    JOIN dw_companies c ON b.company_id = c.company_id
+"""
+
+EVENTS_WITH_COMPANIES_SQL = _JOINED_SQL
+
+FRESHNESS_BY_CATEGORY_SQL = """
+    SELECT category, count(*) AS events, avg(detection_lag_days) AS mean_lag,
+           max(found_at) AS newest, min(found_at) AS oldest,
+           count(*) FILTER (WHERE detection_lag_days <= 7) AS within_7,
+           round(100.0 * count(*) FILTER (WHERE detection_lag_days <= 7) / count(*), 2) AS within_7_pct
+    FROM dw_events WHERE effective_date IS NOT NULL GROUP BY category
+"""
+
+EVENTS_BY_CATEGORY_SQL = """
+    SELECT category, count(*) AS events, avg(CAST(confidence AS DOUBLE)) AS mean_confidence,
+           avg(CAST(data_quality_score AS DOUBLE)) AS mean_quality
+    FROM dw_events GROUP BY category
+"""
+
+TOP_COMPANIES_SQL = f"""
+    SELECT company_name, count(*) AS events, avg(CAST(confidence AS DOUBLE)) AS mean_confidence
+    FROM ({_JOINED_SQL}) j GROUP BY company_name ORDER BY events DESC, company_name LIMIT 10
+"""
+
+QUALITY_BY_LOCATION_SQL = """
+    SELECT location, count(*) AS events, avg(CAST(data_quality_score AS DOUBLE)) AS mean_quality
+    FROM dw_events WHERE location IS NOT NULL GROUP BY location HAVING count(*) > 5
+    ORDER BY mean_quality, location LIMIT 20
+"""
+
+RECENT_HIGH_CONFIDENCE_SQL = f"""
+    SELECT event_id, company_id, confidence, found_at FROM ({_JOINED_SQL}) j
+    WHERE confidence > 0.8 AND found_at > TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY
+    ORDER BY found_at DESC, event_id, company_id LIMIT 20
+"""
+
+HIGH_IMPACT_EVENTS_SQL = f"""
+    SELECT event_id, company_id, confidence, found_at FROM ({_JOINED_SQL}) j
+    WHERE confidence >= 0.8 AND found_at >= TIMESTAMPTZ '2025-09-01 00:00:00+00' - INTERVAL 30 DAY
+"""
+
+EVENTS_BY_COMPANY_SQL = f"""
+    SELECT event_id, company_id, company_name, found_at FROM ({_JOINED_SQL}) j
+    WHERE lower(company_name) LIKE '%labs%'
+    ORDER BY found_at DESC, event_id, company_id LIMIT 100
+"""
+
+TOP_CONFIDENCE_EVENTS_SQL = """
+    SELECT event_id, summary, confidence, found_at FROM dw_events
+    ORDER BY confidence DESC, found_at DESC, event_id LIMIT 5
+"""
+
+TOP_CATEGORIES_SQL = """
+    SELECT category, count(*) AS events FROM dw_events WHERE category IS NOT NULL
+    GROUP BY category ORDER BY events DESC, category LIMIT 10
+"""
+
+LATEST_QUALITY_SUMMARY_SQL = """
+    SELECT a.run_id, a.assessment_date, a.overall_score, a.completeness_score, a.uniqueness_score,
+           a.validity_score, a.consistency_score, a.timeliness_score,
+           (SELECT count(*) FROM dw_cleaning_ops o WHERE o.assessment_id = a.run_id) AS cleaning_ops
+    FROM dw_assessments a ORDER BY a.assessment_date DESC, a.run_id DESC LIMIT 1
+"""
+
+QUALITY_TRENDS_SQL = """
+    SELECT run_id, assessment_date, overall_score, assessment_type FROM dw_assessments
+    WHERE CAST(timezone('UTC', assessment_date) AS DATE) >= DATE '2025-09-01' - INTERVAL 30 DAY
+"""
+
+THRESHOLD_BREACHES_SQL = """
+    WITH s AS (
+        SELECT run_id, 'completeness' AS dimension, completeness_score AS score, 75 AS target FROM dw_assessments
+        UNION ALL SELECT run_id, 'uniqueness', uniqueness_score, 95 FROM dw_assessments
+        UNION ALL SELECT run_id, 'validity', validity_score, 90 FROM dw_assessments
+        UNION ALL SELECT run_id, 'consistency', consistency_score, 75 FROM dw_assessments
+        UNION ALL SELECT run_id, 'timeliness', timeliness_score, 70 FROM dw_assessments
+    )
+    SELECT run_id, dimension, score, CAST(target - score AS DECIMAL(6,2)) AS gap,
+           CASE WHEN target - score > 20 THEN 'high' ELSE 'medium' END AS severity
+    FROM s WHERE score IS NOT NULL AND score < target
+"""
+
+IMPROVEMENT_ROADMAP_SQL = """
+    WITH s AS (
+        SELECT run_id, 'completeness' AS dimension, completeness_score AS score FROM dw_assessments
+        UNION ALL SELECT run_id, 'uniqueness', uniqueness_score FROM dw_assessments
+        UNION ALL SELECT run_id, 'validity', validity_score FROM dw_assessments
+        UNION ALL SELECT run_id, 'consistency', consistency_score FROM dw_assessments
+        UNION ALL SELECT run_id, 'timeliness', timeliness_score FROM dw_assessments
+    )
+    SELECT run_id, dimension, score,
+           CASE WHEN score < 80 THEN 'high' ELSE 'medium' END AS priority,
+           CASE WHEN score < 80 THEN 15 ELSE 5 END AS target_min,
+           CASE WHEN score < 80 THEN 20 ELSE 10 END AS target_max,
+           CASE WHEN score < 80 THEN 'medium' ELSE 'low' END AS effort,
+           CASE WHEN score < 80 THEN 3 ELSE 2 END AS actions
+    FROM s WHERE score IS NOT NULL AND score < 95
+"""
+
+METRIC_ALERTS_SQL = """
+    WITH o AS (
+        SELECT run_id, completeness_score, uniqueness_score,
+               lag(completeness_score) OVER (ORDER BY assessment_date, run_id) AS prev_c,
+               lag(uniqueness_score) OVER (ORDER BY assessment_date, run_id) AS prev_u
+        FROM dw_assessments
+    )
+    SELECT run_id, 'completeness' AS dimension, prev_c AS previous, completeness_score AS current,
+           CAST(prev_c - completeness_score AS DECIMAL(6,2)) AS "drop"
+    FROM o WHERE prev_c - completeness_score > 5
+    UNION ALL
+    SELECT run_id, 'uniqueness', prev_u, uniqueness_score, CAST(prev_u - uniqueness_score AS DECIMAL(6,2))
+    FROM o WHERE prev_u - uniqueness_score > 2
+"""

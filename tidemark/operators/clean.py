@@ -367,20 +367,27 @@ def repair_timestamps(df: DataFrame, columns: Sequence[str] = TIMESTAMP_COLUMNS)
 
 
 def repair_amounts(df: DataFrame) -> DataFrame:
-    """Null out non-numeric and negative amounts; ``amount_raw`` keeps the text."""
+    """Null out non-numeric and negative amounts; ``amount_raw`` keeps the text.
+
+    The audit count is computed from the input values before either column
+    is replaced."""
     nulled = F.lit(0)
+    fixes: dict[str, Column] = {}
     if "amount" in df.columns:
         raw = F.col("amount").cast("string")
         num = numeric_or_null(raw)
-        fixed = F.when(num >= 0, num)
-        nulled = nulled + F.when(raw.isNotNull() & fixed.isNull(), 1).otherwise(0)
-        df = df.withColumn("amount_raw", raw).withColumn("amount", fixed)
+        fixes["amount"] = F.when(num >= 0, num)
+        nulled = nulled + F.when(raw.isNotNull() & fixes["amount"].isNull(), 1).otherwise(0)
+        df = df.withColumn("amount_raw", raw)
     if "amount_normalized" in df.columns:
         v = _as_double(df, "amount_normalized")
-        fixed = F.when(v >= 0, v)
-        nulled = nulled + F.when(v.isNotNull() & fixed.isNull(), 1).otherwise(0)
-        df = df.withColumn("amount_normalized", fixed)
-    return df.withColumn("audit_amounts_nulled", nulled.cast("int"))
+        fixes["amount_normalized"] = F.when(v >= 0, v)
+        # NaN counts as missing already, so only real values that are dropped count.
+        nulled = nulled + F.when(v.isNotNull() & fixes["amount_normalized"].isNull(), 1).otherwise(0)
+    df = df.withColumn("audit_amounts_nulled", nulled.cast("int"))
+    for c, e in fixes.items():
+        df = df.withColumn(c, e)
+    return df
 
 
 def infer_category_expr(summary: Column, keywords: dict[str, list[str]] = rules.CATEGORY_KEYWORDS) -> Column:

@@ -600,3 +600,50 @@ def business_rules(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
         "old", "recent", "mean_age",
         F.coalesce(F.col("old") < F.col("_na") * 0.05, F.lit(True)).alias("age_ok"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the flat event table, registered as the view
+# ``event_records``, stating what some of the checks above return. Tests run
+# them next to the DataFrame operators and compare the results.
+
+VALIDATE_RANGE_SQL = """
+    WITH c AS (SELECT ord, confidence AS v FROM event_records WHERE confidence IS NOT NULL AND NOT isnan(confidence))
+    SELECT count(*) AS checked,
+           count(*) FILTER (WHERE v BETWEEN 0 AND 1) AS valid,
+           count(*) FILTER (WHERE NOT v BETWEEN 0 AND 1) AS invalid,
+           coalesce(round(100.0 * count(*) FILTER (WHERE v BETWEEN 0 AND 1) / nullif(count(*), 0), 2), 0.0) AS pct,
+           count(*) FILTER (WHERE v < 0) AS below,
+           count(*) FILTER (WHERE v > 1) AS above
+    FROM c
+"""
+
+VALIDATE_DOMAIN_SQL = """
+    SELECT category AS value, count(*) AS events,
+           category IN ('receives_award', 'recognized_as', 'launches', 'receives_financing', 'hires', 'announces',
+                        'partners_with', 'acquires', 'expands', 'is_developing') AS standard
+    FROM event_records WHERE category IS NOT NULL GROUP BY category
+"""
+
+AMOUNT_FORMATS_SQL = """
+    SELECT count(amount) AS nonnull,
+           count(*) FILTER (WHERE regexp_matches(amount, '[$€£]')) AS currency,
+           count(*) FILTER (WHERE contains(amount, ',')) AS comma,
+           count(*) FILTER (WHERE length(amount) - length(replace(amount, '.', '')) = 1) AS decimal,
+           count(*) FILTER (WHERE regexp_matches(amount, '[eE]')) AS letter_e,
+           count(*) FILTER (WHERE regexp_matches(regexp_replace(amount, '[,.]', '', 'g'), '^[0-9]+$')) AS digits_only
+    FROM event_records
+"""
+
+COMPOSITE_DUPLICATES_SQL = """
+    WITH g AS (
+        SELECT company_name, category, effective_date, count(*) AS members, min(ord) AS first
+        FROM event_records GROUP BY company_name, category, effective_date HAVING count(*) > 1
+    )
+    SELECT company_name, category, effective_date, members,
+           md5(coalesce(company_name, 'NULL') || '|' || coalesce(category, 'NULL') || '|'
+               || coalesce(effective_date, 'NULL')) AS label,
+           CAST(row_number() OVER (ORDER BY members DESC, first) AS INTEGER) AS rank,
+           row_number() OVER (ORDER BY members DESC, first) <= 5 AS top5
+    FROM g
+"""

@@ -550,3 +550,35 @@ def cleaning_effectiveness(cleaned: DataFrame, max_variants: int = 50, max_categ
         (F.col("_cats") <= max_categories).alias("few_categories"), in_range.alias("conf_in_range"),
         score.alias("score"), (score >= 80).alias("success"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain SQL (DuckDB dialect) over the view ``event_records`` stating what some
+# cleaning steps return; tests compare the DataFrame steps with them.
+
+DEDUP_BY_KEY_SQL = """
+    SELECT ord, event_id FROM event_records
+    WHERE ord IN (SELECT min(ord) FROM event_records GROUP BY event_id)
+"""
+
+DROP_UNUSABLE_SQL = """
+    SELECT ord, event_id, summary FROM event_records WHERE event_id IS NOT NULL OR summary IS NOT NULL
+"""
+
+REPAIR_CONFIDENCE_SQL = """
+    WITH c AS (SELECT ord, CASE WHEN isnan(confidence) THEN NULL ELSE confidence END AS v, confidence AS raw
+               FROM event_records)
+    SELECT ord, CASE WHEN v < 0 THEN 0.0 WHEN v > 1 THEN 1.0 ELSE v END AS confidence,
+           coalesce(v < 0 OR v > 1, false) AS changed
+    FROM c
+"""
+
+ROW_QUALITY_SCORE_SQL = """
+    SELECT ord,
+           greatest(0.0, 100.0 - 10 * ((location IS NULL)::INT
+                                       + (amount_normalized IS NULL OR isnan(amount_normalized))::INT
+                                       + (effective_date IS NULL)::INT + (contact IS NULL)::INT)
+                    - CASE WHEN confidence < 0.7 AND NOT isnan(confidence) THEN 15 ELSE 0 END) AS data_quality_score,
+           true AS was_cleaned
+    FROM event_records
+"""

@@ -38,12 +38,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+LOCAL_CHECKPOINT_CONF = "tidemark.checkpoint.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder, set up locally only when unset."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster-wide checkpoint folder: ``spark.checkpoint.dir`` of the session.
+
+    Only a session on a single machine (a ``local`` master) with no folder
+    configured gets a folder of its own; on a cluster an unset folder is an
+    error, since a machine-local folder is not visible to other executors.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_CHECKPOINT_CONF, None)
+    if not d:
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         d = tempfile.mkdtemp(prefix="tidemark-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        spark.conf.set(LOCAL_CHECKPOINT_CONF, d)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")

@@ -12,7 +12,9 @@ threshold without comparing all pairs:
    ``T - 2M + 1`` blocks) or at least ``t T / 2`` characters. Each item indexes
    only the rarest ``n - alpha + 1`` of its tokens, where ``alpha`` is that
    bound at the shortest feasible partner (prefix filtering), and candidates
-   are the item pairs that share an indexed token in the same block.
+   are the item pairs that share an indexed token in the same block, where
+   the tokens from that one on in both items can still reach the bound of
+   the pair's own total length (positional filtering).
 3. Items too short for a positive bound are paired by length band instead.
 4. Survivors pass a length and an edit-distance bound in the JVM and only
    then are scored by the Arrow-batched ``sim`` UDF.
@@ -49,6 +51,13 @@ def _alpha(length: Column, threshold: float, gram: int) -> Column:
     return F.ceil(total_min * F.lit(t / 2.0) - F.lit(_EPS))
 
 
+def _required_overlap(total: Column, threshold: float, gram: int) -> Column:
+    """Shared tokens a pair of total length ``total`` needs for ``sim >= threshold``."""
+    if gram == 2:
+        return F.ceil(total * F.lit(1.5 * threshold - 1.0) - F.lit(1.0) - F.lit(_EPS))
+    return F.ceil(total * F.lit(threshold / 2.0) - F.lit(_EPS))
+
+
 def candidate_pairs(
     items: DataFrame,
     threshold: float,
@@ -85,16 +94,20 @@ def candidate_pairs(
         .withColumn("alpha", _alpha(F.col("len"), t, gram))
     )
     prefix = with_alpha.filter((F.col("alpha") >= 1) & (F.col("r") <= F.col("ntok") - F.col("alpha") + 1))
-    pre = prefix.select(*block, "id", "len", "tok").join(base.select("id", "ord"), "id")
+    # ``left``: tokens from this one on in the item's order, an upper bound on
+    # the overlap still reachable once the pair first meets here.
+    pre = prefix.select(*block, "id", "len", "tok", (F.col("ntok") - F.col("r") + 1).alias("left")) \
+        .join(base.select("id", "ord"), "id")
+
+    def side(x: str) -> DataFrame:
+        return pre.select(*block, "tok", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "ord", "len", "left")])
 
-    a = pre.select(*[F.col(b).alias(f"{b}") for b in block], F.col("tok"),
-                   F.col("id").alias("id_a"), F.col("ord").alias("ord_a"), F.col("len").alias("len_a"))
-    b = pre.select(*[F.col(b).alias(f"{b}") for b in block], F.col("tok"),
-                   F.col("id").alias("id_b"), F.col("ord").alias("ord_b"), F.col("len").alias("len_b"))
+    total = F.col("len_a") + F.col("len_b")
     by_token = (
-        a.join(b, [*block, "tok"])
+        side("a").join(side("b"), [*block, "tok"])
         .filter(F.col("ord_a") < F.col("ord_b"))
-        .filter(F.lit(2.0) * F.least("len_a", "len_b") >= (F.col("len_a") + F.col("len_b")) * F.lit(t - _EPS))
+        .filter(F.lit(2.0) * F.least("len_a", "len_b") >= total * F.lit(t - _EPS))
+        .filter(F.least("left_a", "left_b") >= _required_overlap(total, t, gram))
         .select(*block, "id_a", "id_b")
     )
 

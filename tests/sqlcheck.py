@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a folder's Parquet tables and compare with Spark rows."""
+"""Run result SQL in DuckDB over a folder's Parquet tables and compare with Spark rows."""
 
 import datetime as dt
 import decimal

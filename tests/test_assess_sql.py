@@ -1,4 +1,4 @@
-"""Assessment and cleaning operators against their reference SQL."""
+"""Assessment and cleaning operators against the SQL stating their results."""
 
 import os
 
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,op,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, name, op, sql):
+def test_matches_result_sql(spark, data_dir, scale, name, op, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(op(_events(spark, folder)), folder, sql)
 

@@ -1,4 +1,4 @@
-"""Monitoring jobs against their reference SQL at two scales."""
+"""Monitoring jobs against the SQL stating their results at two scales."""
 
 import os
 
@@ -30,6 +30,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, job, sql):
+def test_matches_result_sql(spark, data_dir, scale, job, sql):
     folder = os.path.join(data_dir, scale)
     assert_same(job(spark, folder), folder, sql)

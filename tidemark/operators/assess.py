@@ -602,7 +602,7 @@ def business_rules(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Plain SQL (DuckDB dialect) over the flat event table, registered as the view
 # ``event_records``, stating what some of the checks above return. Tests run
 # them next to the DataFrame operators and compare the results.

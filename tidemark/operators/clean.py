@@ -552,7 +552,7 @@ def cleaning_effectiveness(cleaned: DataFrame, max_variants: int = 50, max_categ
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Plain SQL (DuckDB dialect) over the view ``event_records`` stating what some
 # cleaning steps return; tests compare the DataFrame steps with them.
 

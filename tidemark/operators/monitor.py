@@ -278,7 +278,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # Plain SQL (DuckDB dialect) stating what each monitoring query returns, over
 # the warehouse tables registered as views under their own names. Tests run
 # these next to the DataFrame jobs and compare the results.

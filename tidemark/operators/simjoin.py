@@ -176,7 +176,7 @@ def similar_pairs(
 
 def brute_force_pairs(values: list[str], threshold: float, upper: float | None = None) -> set[tuple[int, int]]:
     """All index pairs ``i < j`` with ``threshold <= sim(values[i], values[j]) (< upper)``;
-    a plain-Python reference for tests and small inputs."""
+    a plain-Python version for tests and small inputs."""
     from tidemark.functions.similarity import sim
 
     out = set()

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 
 def run_id_of(as_of: datetime) -> int:
-    """A run id derived from the run's reference time: ``YYYYMMDDHHMMSS``."""
+    """A run id derived from the run's as-of time: ``YYYYMMDDHHMMSS``."""
     a = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
     return int(a.astimezone(timezone.utc).strftime("%Y%m%d%H%M%S"))
 

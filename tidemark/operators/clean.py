@@ -287,7 +287,6 @@ def category_mapping(df: DataFrame, column: str = "category", threshold: float =
     spark = df.sparkSession
     direct = [(s, s) for s in standard] + [(syn, s) for s, syns in synonyms.items() for syn in syns]
     direct_df = spark.createDataFrame(direct, "key string, mapped string")
-    names_df = spark.createDataFrame([(i, s) for i, s in enumerate(standard)], "rank int, name string")
     raw = (
         df.filter(F.col(column).isNotNull()).select(F.col(column).alias("category")).distinct()
         .withColumn("key", F.regexp_replace(F.lower("category"), r"(?U)^\s+|\s+$", ""))
@@ -295,7 +294,11 @@ def category_mapping(df: DataFrame, column: str = "category", threshold: float =
     # The direct map and the standard names are fixed, small lists.
     with_direct = raw.join(F.broadcast(direct_df), "key", "left")
     misses = with_direct.filter(F.col("mapped").isNull()).select("category", "key")
-    scored = misses.join(F.broadcast(names_df), how="cross").withColumn("s", sim_udf(F.col("key"), F.col("name")))
+    # Each unmatched value is compared with the few standard names by
+    # expanding a literal array, so no join is needed.
+    names = F.array(*[F.lit(n) for n in standard])
+    scored = misses.select("category", "key", F.posexplode(names).alias("rank", "name")) \
+        .withColumn("s", sim_udf(F.col("key"), F.col("name")))
     fuzzy = scored.filter(F.col("s") >= threshold).groupBy("category").agg(F.min_by("name", "rank").alias("fuzzy"))
     return with_direct.join(fuzzy, "category", "left").select(
         "category", F.coalesce("mapped", "fuzzy", "category").alias("normalized"))

@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.storage import scratch_path
+from tidemark.llm.storage import scratch_path, small, stored
 from tidemark.llm.text_arrays import ALPHANUMERIC, words
 from tidemark.sources.tables import read_table
 
 WINDOW = 13
 SHARD_BYTES = 8 << 20
 BLOCK_BYTES = 16 << 20
+BROADCAST_ROWS = 1_000_000
 _INDEX = "doc_ids array<long>, first binary, terms binary, begins binary, positions binary"
 
 
@@ -197,6 +198,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, w
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"), F.size("near").cast("long").alias("n_near"))
 
 
+def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without contaminated documents; all columns stay, and so do rows without a doc_id."""
+    found = stored(contamination(docs, benchmark).where("contaminated AND doc_id IS NOT NULL").select("doc_id").distinct())
+    return docs.join(small(found, BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in the ``documents`` table."""
     return contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

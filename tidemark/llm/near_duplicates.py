@@ -9,6 +9,7 @@ on a band are compared on their full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,7 +109,8 @@ def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> Data
 
     Two sets that are alike share one of the rarest shingles of each: of n shingles,
     the n - ceil(n * percent / 100) + 1 rarest. Rows are joined on those alone, so
-    text that many documents share doesn't pair them.
+    text that many documents share doesn't pair them. Sets are partitioned by their
+    length, so that a set can only be like one of its own partition or the next.
     """
     each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
     counts = each.groupBy("shingle").agg(F.count("*").alias("held_by"))
@@ -117,10 +119,14 @@ def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> Data
             .withColumn("rank", F.row_number().over(order))
             .where(F.col("held_by").isNotNull() & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
             .join(labels, "node").select("shingle", "node", "n", "label"))
-    rare = stored(rare)
-    other = rare.select("shingle", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
-    return (rare.withColumnRenamed("node", "a").join(other, "shingle")
-            .where((F.col("label") != F.col("label_b")) & (F.col("a") < F.col("b"))
+    part = F.floor(F.log("n") / math.log(100 / percent) if percent < 100 else F.col("n"))
+    rare = stored(rare.withColumn("part", part))
+    other = rare.select("shingle", "part", F.col("node").alias("b"), F.col("n").alias("n_b"),
+                        F.col("label").alias("label_b"), F.col("part").alias("part_b"))
+    one = rare.withColumnRenamed("node", "a").withColumn("own", F.col("part")).withColumn(
+        "part", F.explode(F.array("own", F.col("own") + 1)))
+    return (one.join(other, ["shingle", "part"])
+            .where((F.col("label") != F.col("label_b")) & ((F.col("own") < F.col("part_b")) | (F.col("a") < F.col("b")))
                    & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")))
             .select("a", "b").distinct())
 
@@ -177,6 +183,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, bands:
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id.
+
+    All columns stay. ``options`` go to :func:`near_duplicates`. Rows without a doc_id stay.
+    """
+    dropped = stored(near_duplicates(docs, **options).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct())
+    return docs.join(small(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicates(read_table(spark, folder, "documents"))

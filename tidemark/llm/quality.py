@@ -174,13 +174,27 @@ def score_documents(docs: DataFrame, model: Model, keep_at: float = KEEP_AT, col
     return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(run, schema)
 
 
+def good_documents(docs: DataFrame, model: Model, keep_at: float = KEEP_AT) -> DataFrame:
+    """The rows of ``docs`` whose whole text scores at least ``keep_at``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.score(batch.column("text")) >= keep_at))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _remainder(n: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
 
 
+def learned_model(spark: SparkSession, docs: DataFrame, folder: str) -> Model:
+    """A model from the ``labels`` table, which leaves a fifth of the documents for measuring it."""
+    return train(docs, read_table(spark, folder, "labels"), _remainder(5) != 0)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of the ``documents`` table; a fifth of the documents is never learned from."""
     docs = read_table(spark, folder, "documents")
-    model = train(docs, read_table(spark, folder, "labels"), _remainder(5) != 0)
-    return score_documents(docs, model, columns=["doc_id"]).select(
+    return score_documents(docs, learned_model(spark, docs, folder), columns=["doc_id"]).select(
         "doc_id", F.coalesce(_remainder(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")

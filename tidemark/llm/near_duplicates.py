@@ -112,22 +112,23 @@ def rare_shingle_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> Data
     text that many documents share doesn't pair them. Sets are partitioned by their
     length, so that a set can only be like one of its own partition or the next.
     """
-    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    counts = each.groupBy("shingle").agg(F.count("*").alias("held_by"))
-    order = Window.partitionBy("node").orderBy(F.coalesce("held_by", F.lit(1)), "shingle")
-    rare = (each.join(counts.where("held_by > 1"), "shingle", "left")
-            .withColumn("rank", F.row_number().over(order))
-            .where(F.col("held_by").isNotNull() & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
-            .join(labels, "node").select("shingle", "node", "n", "label"))
-    part = F.floor(F.log("n") / math.log(100 / percent) if percent < 100 else F.col("n"))
-    rare = stored(rare.withColumn("part", part))
-    other = rare.select("shingle", "part", F.col("node").alias("b"), F.col("n").alias("n_b"),
-                        F.col("label").alias("label_b"), F.col("part").alias("part_b"))
-    one = rare.withColumnRenamed("node", "a").withColumn("own", F.col("part")).withColumn(
-        "part", F.explode(F.array("own", F.col("own") + 1)))
+    each = sets.join(labels, "node").select("node", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("held_by"), (F.min("label") != F.max("label")).alias("elsewhere"))
+    order = Window.partitionBy("node").orderBy("held_by", "shingle")
+    part = F.floor(F.log("n") / math.log(100 / percent)) if percent < 100 else F.col("n")
+    rare = stored(each.join(counts, "shingle").withColumn("rank", F.row_number().over(order))
+                  .where(F.col("elsewhere") & (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
+                  .select("shingle", "node", "label", "n", "rank", part.alias("part")))
+    one = rare.select(F.explode(F.array("part", F.col("part") + 1)).alias("part"), "shingle", F.col("node").alias("a"),
+                      F.col("label").alias("label_a"), F.col("n").alias("n_a"), F.col("rank").alias("rank_a"), F.col("part").alias("part_a"))
+    other = rare.select("part", "shingle", F.col("node").alias("b"), F.col("label").alias("label_b"), F.col("n").alias("n_b"),
+                        F.col("rank").alias("rank_b"), F.col("part").alias("part_b"))
+    # At the first shingle that two sets share, what is left of both must hold all that they need in common.
+    left = F.least(F.col("n_a") - F.col("rank_a"), F.col("n_b") - F.col("rank_b")) + 1
+    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
     return (one.join(other, ["shingle", "part"])
-            .where((F.col("label") != F.col("label_b")) & ((F.col("own") < F.col("part_b")) | (F.col("a") < F.col("b")))
-                   & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")))
+            .where((F.col("label_a") != F.col("label_b")) & (left >= needed)
+                   & ((F.col("part_a") < F.col("part_b")) | (F.col("a") < F.col("b"))))
             .select("a", "b").distinct())
 
 

@@ -28,11 +28,13 @@ from tidemark.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-CACHED_PIECES = 800_000
+CACHED_PIECES = 500_000
 SCHEMA = "doc_id long, file_no int, start_in_file long, n_tokens long, ids array<int>"
 
 _SPACE_RUN = re.compile(r" \s|\s ")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# A Latin word and the marks after it (but no apostrophe) are always different tokens.
+_MARKED_WORD = re.compile(r"([A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 class CachedEncoder:
@@ -48,6 +50,14 @@ class CachedEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+
+    def _learn(self, known: dict[str, bytes], before: str, pieces: set[str]) -> None:
+        pieces = list(pieces)
+        for k in range(0, len(pieces), 10_000):
+            part = pieces[k:k + 10_000]
+            found = self.tokenizer.encode_batch_fast([before + p for p in part], add_special_tokens=False)
+            known.update(zip(part, [np.array(e.ids, "<u4").tobytes() for e in found]))
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         """The ids of each text and ``end``, as little-endian unsigned 32-bit integers."""
@@ -56,12 +66,12 @@ class CachedEncoder:
         new = later - self.known.keys()
         if len(self.known) + len(new) > CACHED_PIECES:
             self.known.clear()
+            self.marks.clear()
             new = later
-        new = list(new)
-        for k in range(0, len(new), 20_000):
-            part = new[k:k + 20_000]
-            found = self.tokenizer.encode_batch_fast([" " + p for p in part], add_special_tokens=False)
-            self.known.update(zip(part, [np.array(e.ids, "<u4").tobytes() for e in found]))
+        marked = {p: m.groups() for p in new if (m := _MARKED_WORD.fullmatch(p))}
+        self._learn(self.known, " ", (new - marked.keys()) | ({w for w, _ in marked.values()} - self.known.keys()))
+        self._learn(self.marks, "", {m for _, m in marked.values()} - self.marks.keys())
+        self.known.update((p, self.known[w] + self.marks[m]) for p, (w, m) in marked.items())
         first = self.tokenizer.encode_batch_fast([p[0] for p in split], add_special_tokens=False)
         known = self.known.__getitem__
         return [np.array(e.ids, "<u4").tobytes() + b"".join(map(known, p[1:])) + end for e, p in zip(first, split)]
@@ -91,7 +101,7 @@ def write_token_files(docs: DataFrame, target: str, path: str | None = None, end
         file_no, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             _, offsets = text_buffers(batch.column("text"))
-            for rows in slices(offsets, 1 << 23):
+            for rows in slices(offsets, 1 << 22):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 ids = _encoder(path).encode(part.column("text").fill_null("").to_pylist(), end)
                 sizes = np.array([len(b) // 4 for b in ids], np.int64)

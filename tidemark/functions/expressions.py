@@ -128,9 +128,10 @@ def uuid_from_text(c: str | Column) -> Column:
 
 
 def numeric_or_null(c: str | Column) -> Column:
-    """Double value of plain numeric text (or of a number), else null."""
-    s = F.trim(col_of(c).cast("string"))
-    return F.when(s.rlike(NUMERIC_TEXT), s.try_cast("double"))
+    """Double value of plain numeric text (or of a number), else null; also null beyond the range of doubles."""
+    s = col_of(c).cast("string")
+    value = s.try_cast("double")
+    return F.when(s.rlike(NUMERIC_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def collapse_ws(c: str | Column) -> Column:

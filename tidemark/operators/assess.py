@@ -208,7 +208,7 @@ def uniqueness_score(df: DataFrame, max_rate: float = 1.0) -> DataFrame:
     return j.select(
         round_half(F.greatest(F.lit(0.0), F.lit(100.0) - rate), 2).alias("score"),
         (rate <= max_rate).alias("passes"),
-        round_half(rate, 2).alias("rate"),
+        rate.alias("rate"),
         worst.alias("worst"),
     )
 
@@ -294,9 +294,10 @@ def validate_timestamps(df: DataFrame, column: str = "found_at") -> DataFrame:
     return _check(df, c.isNotNull(), parse_event_time(c).isNotNull(), c)
 
 
-def validate_amounts(df: DataFrame, column: str = "amount_normalized") -> DataFrame | None:
+def validate_amounts(df: DataFrame, column: str = "amount_normalized") -> DataFrame:
+    """Counts of valid and negative amounts; no row if the table has no such column."""
     if column not in df.columns:
-        return None
+        return validate_amounts(df.withColumn(column, F.lit(None).cast("double")), column).where("false")
     c = F.col(column).cast("double")
     checked = c.isNotNull() & ~F.isnan(c)
     return _check(df, checked, c >= 0, double_text(c), {"negatives": F.count_if(checked & (c < 0))})
@@ -328,9 +329,7 @@ def validity_checks(df: DataFrame) -> DataFrame:
         parts.append(dom.select(F.lit("category").alias("check"), F.lit(3).alias("idx"),
                                 F.coalesce(pct(F.col("v"), F.col("n")), F.lit(0.0)).alias("pct"),
                                 (F.col("n") - F.col("v")).alias("invalid")))
-    amounts = validate_amounts(df)
-    if amounts is not None:
-        parts.append(amounts.select(F.lit("amount").alias("check"), F.lit(4).alias("idx"), "pct", "invalid"))
+    parts.append(validate_amounts(df).select(F.lit("amount").alias("check"), F.lit(4).alias("idx"), "pct", "invalid"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -505,7 +504,7 @@ def timeliness_score(df: DataFrame, as_of: datetime | None = None, minimum: floa
         F.when(F.col("rows") > 0, F.col("score")).alias("_fresh"), F.col("max_age").alias("oldest"))
     lg = detection_lag(df).select(
         F.when(F.col("rows") > 0, (F.col("le_1") + F.col("h1_24")) * F.lit(100.0) / F.col("rows")).alias("_speed"),
-        (F.col("gt_168") + F.col("h24_168")).alias("slow"), round_half("mean", 2).alias("mean_lag"))
+        (F.col("gt_168") + F.col("h24_168")).alias("slow"), F.col("mean").alias("mean_lag"))
     j = one_row(fr, lg)
     n = F.when(F.col("_fresh").isNotNull(), 1).otherwise(0) + F.when(F.col("_speed").isNotNull(), 1).otherwise(0)
     total = F.coalesce(F.col("_fresh"), F.lit(0.0)) + F.coalesce(F.col("_speed"), F.lit(0.0))
@@ -591,7 +590,7 @@ def business_rules(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
         round_half(F.avg(conf), 3).alias("mean_conf"), F.count(conf).alias("_nc"),
         F.count_if(amt < 0).alias("negatives"), F.count_if(amt == 0).alias("zeros"),
         F.count_if(age > 1095).alias("old"), F.count_if(age <= 365).alias("recent"),
-        round_half(F.avg(age), 2).alias("mean_age"), F.count(age).alias("_na"),
+        F.avg(age).alias("mean_age"), F.count(age).alias("_na"),
     )
     return agg.select(
         "low_conf", "high_conf", "mean_conf",

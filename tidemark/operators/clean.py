@@ -202,7 +202,7 @@ def standardize_locations(df: DataFrame, column: str = "location",
 
 
 def location_clusters(df: DataFrame, column: str = "location", threshold: float = 0.85,
-                      by: Sequence[str] = (), max_rounds: int = 200) -> DataFrame:
+                      by: Sequence[str] = ()) -> DataFrame:
     """Greedy clustering of distinct values in order of first appearance.
 
     A value is a leader when no earlier leader ``v`` has ``sim(v, value) >=
@@ -225,9 +225,7 @@ def location_clusters(df: DataFrame, column: str = "location", threshold: float
     shared_dir(spark)
     status = values.select(F.col("first").alias("id"), F.lit(0).alias("st"))  # 0 undecided, 1 leader, 2 member
     status = status.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if status.filter(F.col("st") == 0).isEmpty():
-            break
+    while not status.filter(F.col("st") == 0).isEmpty():  # every round settles the earliest undecided value
         src = status.select(F.col("id").alias("src"), F.col("st").alias("sst"))
         inbound = edges.join(src, "src").groupBy("dst").agg(
             F.max(F.when(F.col("sst") == 1, 1).otherwise(0)).alias("has_leader"),
@@ -241,9 +239,6 @@ def location_clusters(df: DataFrame, column: str = "location", threshold: float
             .otherwise(F.lit(0)).alias("st"),
         )
         status = step.checkpoint(eager=True)
-    else:
-        if not status.filter(F.col("st") == 0).isEmpty():
-            raise RuntimeError("location clustering did not settle within max_rounds")
     leaders = status.filter(F.col("st") == 1).select(F.col("id").alias("src"))
     membership = (
         edges.join(leaders, "src").groupBy("dst").agg(F.min("src").alias("leader"))

@@ -93,6 +93,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
         F.count_if(F.col("value").isNotNull()).alias("distinct"),
     )
+    names = rows.select(F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column"))
+    per_col = names.join(per_col, "column", "left").fillna(0, ["nulls", "distinct"])
     res = attach_scalars(per_col, rows)
     return res.select(
         "column", "nulls", "distinct",

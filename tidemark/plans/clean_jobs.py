@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import assess, clean
 from tidemark.session import output_dir
-from tidemark.sources.sinks import run_id_of, write_cleaned, write_results
+from tidemark.sources.sinks import new_run_id, read_run_partition, write_cleaned, write_results
 from tidemark.sources.tables import read_table
 
 
@@ -102,30 +102,23 @@ def row_quality_score(spark: SparkSession, folder: str) -> DataFrame:
     return clean.row_quality_score(_events(spark, folder)).select("ord", "data_quality_score", "was_cleaned")
 
 
-CLEANED_COLUMNS = [
-    "ord", "event_id", "summary", "category", "found_at", "effective_date", "article_published_at", "confidence",
-    "location", "location_raw", "amount", "amount_raw", "amount_normalized", "company_name",
-    "data_quality_score", "was_cleaned", "cleaning_timestamp",
-]
-
-
 def clean_and_write(spark: SparkSession, raw: DataFrame, as_of: datetime = assess.DEFAULT_AS_OF,
                     out_folder: str | None = None) -> DataFrame:
     """Clean ``raw``, write the cleaned rows (Parquet and CSV) and the cleaning
     statistics under the run id, and return the cleaned rows read back from
     the written Parquet, so later steps start from stored data."""
     out_folder = out_folder or output_dir(spark)
-    run_id = run_id_of(as_of)
+    run_id = new_run_id()
     audited = clean.clean_events_audited(raw, as_of).checkpoint(eager=True)
     cleaned = audited.drop(*clean.AUDIT_COLUMNS)
     paths = write_cleaned(cleaned, out_folder, run_id)
     write_results(clean.cleaning_stats(raw, audited), out_folder, "cleaning_stats", run_id)
-    return spark.read.parquet(paths["parquet"]).filter(F.col("run_id") == run_id).drop("run_id")
+    return read_run_partition(spark, paths["parquet"], run_id, cleaned.schema)
 
 
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
     """The fully cleaned flat event table, as written for the run."""
-    return clean_and_write(spark, _events(spark, folder)).select(*CLEANED_COLUMNS)
+    return clean_and_write(spark, _events(spark, folder))
 
 
 def clean_by_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tidemark.operators import assess, warehouse
 from tidemark.plans import clean_jobs
 from tidemark.session import output_dir
 from tidemark.sources import load_files
-from tidemark.sources.sinks import run_id_of, write_run_partition
+from tidemark.sources.sinks import new_run_id, read_run_partition, write_run_partition
 from tidemark.sources.tables import read_table
 
 AS_OF = warehouse.DEFAULT_AS_OF
@@ -59,7 +59,7 @@ def check_constraints(spark: SparkSession, folder: str, as_of: datetime = AS_OF)
     """
     checked = _checked_envelope_facts(spark, folder).checkpoint(eager=True)
     write_run_partition(checked.filter(~F.col("accepted")), f"{_warehouse_dir(spark)}/rejected_events",
-                        run_id_of(as_of))
+                        new_run_id())
     return checked.select("file_name", "record", "pos", "event_id", "accepted", "reasons")
 
 
@@ -94,17 +94,13 @@ def _accept_unless(df: DataFrame, reason_cols: list[tuple[str, object]]) -> Data
 def load_warehouse_from_files(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Load the load files into the five warehouse tables with constraint checks.
 
-    Unparsable files are quarantined whole. Companies already in the
-    warehouse and events that fail a constraint are rejected with reasons;
-    bridge rows follow their event. Reloading the same files adds nothing.
+    Unparsable files are quarantined whole. Events that fail a constraint are
+    rejected with reasons; bridge rows follow their event. Reloading the same files adds nothing.
     """
-    run_id = run_id_of(as_of)
+    run_id = new_run_id()
     files = read_table(spark, folder, "load_files")
     write_run_partition(load_files.unparsable_files(files), f"{_warehouse_dir(spark)}/quarantine_files", run_id)
-    loaded_companies = read_table(spark, folder, "dw_companies").select(F.col("company_id").alias("_known"))
-    companies = load_files.companies_from_envelopes(files).join(
-        loaded_companies, F.col("company_id") == F.col("_known"), "left")
-    companies = _accept_unless(companies, [("already_loaded", F.col("_known").isNotNull())]).drop("_known")
+    companies = _accept_unless(load_files.companies_from_envelopes(files), [])
     articles = _accept_unless(load_files.articles_from_envelopes(files), [])
     events = _checked_envelope_facts(spark, folder).checkpoint(eager=True)
     ok_events = events.filter("accepted").select(F.col("event_id").alias("_ok")).distinct()
@@ -132,7 +128,7 @@ def load_warehouse_from_flat(spark: SparkSession, folder: str, as_of: datetime =
 
 def load_flat(spark: SparkSession, cleaned: DataFrame, loaded_events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """Load cleaned flat rows; ``loaded_events`` holds the ids already in the warehouse."""
-    run_id = run_id_of(as_of)
+    run_id = new_run_id()
     facts = warehouse.fact_from_flat(cleaned, keep=["ord"])
     events = warehouse.check_constraints(facts, loaded_events, ["ord"]).checkpoint(eager=True)
     companies = _accept_unless(warehouse.companies_from_flat(cleaned), [])
@@ -147,17 +143,18 @@ def load_flat(spark: SparkSession, cleaned: DataFrame, loaded_events: DataFrame,
 
 
 def upsert_events(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The events table after merging the load files' events by event id.
+    """The events table after merging the load files' events by event id; main columns only.
 
     The merged table is written as a new version under the run id and read
     back; rerunning with the same batch writes the same version.
     """
     facts = load_files.fact_from_envelopes(read_table(spark, folder, "load_files"))
     batch = warehouse.first_per_event(facts, ENVELOPE_ORDER)
-    merged = warehouse.upsert_events(read_table(spark, folder, "dw_events"), batch, as_of)
-    run_id = run_id_of(as_of)
+    merged = warehouse.upsert_events(read_table(spark, folder, "dw_events").withColumnRenamed("run_id", "load_run_id"), batch, as_of)
+    run_id = new_run_id()
     path = write_run_partition(merged, f"{_warehouse_dir(spark)}/events_merged", run_id)
-    return spark.read.parquet(path).filter(F.col("run_id") == run_id).drop("run_id")
+    return read_run_partition(spark, path, run_id, merged.schema).select(
+        "event_id", "summary", "category", "confidence", "found_at", "created_at", "updated_at")
 
 
 # ---------------------------------------------------------------- history
@@ -185,14 +182,14 @@ def record_assessment(spark: SparkSession, events: DataFrame, run_id: int, as_of
 
 def assess_and_record(spark: SparkSession, folder: str, run_id: int | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Score the event table and append the run to the assessment and metric history."""
-    run_id = run_id if run_id is not None else run_id_of(as_of)
+    run_id = run_id if run_id is not None else new_run_id()
     row = record_assessment(spark, read_table(spark, folder, "event_records"), run_id, as_of)
     return row.drop("notes")
 
 
 def assessment_history(spark: SparkSession, folder: str, run_id: int | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """The assessment history with this run's row added (replacing a row with the same run id)."""
-    run_id = run_id if run_id is not None else run_id_of(as_of)
+    run_id = run_id if run_id is not None else new_run_id()
     row = record_assessment(spark, read_table(spark, folder, "event_records"), run_id, as_of)
     existing = read_table(spark, folder, "dw_assessments")
     kept = existing.join(row.select("run_id"), "run_id", "left_anti")
@@ -201,7 +198,7 @@ def assessment_history(spark: SparkSession, folder: str, run_id: int | None = No
 
 def metric_history(spark: SparkSession, folder: str, run_id: int | None = None, as_of: datetime = AS_OF) -> DataFrame:
     """Metric rows of one scored run with their pass marks and flags."""
-    run_id = run_id if run_id is not None else run_id_of(as_of)
+    run_id = run_id if run_id is not None else new_run_id()
     card = _scorecard(spark, folder, as_of)
     return warehouse.metric_rows(card, run_id, as_of).drop("measured_at")
 
@@ -210,7 +207,7 @@ def cleaning_history(spark: SparkSession, folder: str, run_id: int | None = None
     """Three cleaning-operation rows of one cleaning run."""
     from tidemark.operators import clean
 
-    run_id = run_id if run_id is not None else run_id_of(as_of)
+    run_id = run_id if run_id is not None else new_run_id()
     raw = read_table(spark, folder, "event_records")
     audited = clean.clean_events_audited(raw, as_of).checkpoint(eager=True)
     stats = clean.cleaning_stats(raw, audited)

@@ -8,17 +8,22 @@ runs are untouched.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def run_id_of(as_of: datetime) -> int:
-    """A run id derived from the run's as-of time: ``YYYYMMDDHHMMSS``."""
-    a = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
-    return int(a.astimezone(timezone.utc).strftime("%Y%m%d%H%M%S"))
+def new_run_id() -> int:
+    """A new positive 64-bit id, so that no run writes over another's results."""
+    return uuid.uuid4().int >> 65
+
+
+def read_run_partition(spark: SparkSession, path: str, run_id: int, schema: T.StructType) -> DataFrame:
+    """The rows that a run wrote with :func:`write_run_partition`; none if it wrote none."""
+    columns = T.StructType([*schema.fields, T.StructField("run_id", T.LongType())])
+    return spark.read.schema(columns).parquet(path).where(F.col("run_id") == run_id).drop("run_id")
 
 
 def _csv_safe(df: DataFrame) -> DataFrame:

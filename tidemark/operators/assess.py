@@ -213,15 +213,20 @@ def uniqueness_score(df: DataFrame, max_rate: float = 1.0) -> DataFrame:
     )
 
 
-def fuzzy_duplicates(df: DataFrame, column: str = "summary", threshold: float = 0.85) -> DataFrame:
-    """Pairs of distinct values with ``sim >= threshold``, the earlier value first."""
+def fuzzy_duplicates(df: DataFrame, column: str = "summary", threshold: float = 0.85, within: Sequence[str] = ()) -> DataFrame:
+    """Pairs of distinct values with ``sim >= threshold``, the earlier value first.
+
+    Only values of rows that agree in the ``within`` columns are compared; rows
+    where one of these is null are left out.
+    """
+    within = list(within)
     values = (
-        df.filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("value")).agg(F.min("ord").alias("ord"))
+        df.dropna(subset=[*within, column])
+        .groupBy(*within, F.col(column).alias("value")).agg(F.min("ord").alias("ord"))
         .withColumn("id", F.col("ord"))
     )
-    pairs = similar_pairs(values, threshold)
-    return pairs.select("value_a", "value_b", round_half("similarity", 3).alias("similarity"))
+    pairs = similar_pairs(values, threshold, block=within)
+    return pairs.select(*within, "value_a", "value_b", round_half("similarity", 3).alias("similarity"))
 
 
 def approx_fuzzy_duplicates(df: DataFrame, column: str = "summary", threshold: float = 0.85,

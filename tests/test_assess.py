@@ -106,3 +106,22 @@ def test_detection_lag_buckets(spark):
     r = assess.detection_lag(_df(spark, rows)).collect()[0]
     assert (r["le_1"], r["h1_24"], r["h24_168"], r["gt_168"], r["negative"]) == (2, 1, 0, 1, 1)
     assert r["median"] == (0.5 + 24) / 2
+
+
+def test_scorecard_agrees_with_the_score_of_each_dimension(spark, small):
+    df = spark.read.parquet(f"{small}/event_records.parquet")
+    card = {r.dimension: (r.score, r.passes) for r in assess.quality_scorecard(df).collect()}
+    alone = {"completeness": assess.completeness_score, "uniqueness": assess.uniqueness_score, "validity": assess.validity_score,
+             "consistency": assess.consistency_score, "timeliness": assess.timeliness_score}
+    assert {d: card[d] for d in alone} == {d: tuple(f(df).select("score", "passes").first()) for d, f in alone.items()}
+
+
+def test_files_score_as_if_alone(spark, small):
+    df = spark.read.parquet(f"{small}/event_records.parquet")
+    third = F.pmod("ord", F.lit(3))
+    df = df.withColumn("source_file", F.when(third == 0, "a").when(third == 1, "b"))
+    got = {r.source_file: tuple(r)[1:] for r in assess.quality_by_file(df).collect()}
+    assert set(got) == {"a", "b", None}
+    for name in ("a", None):
+        own = df.where(F.col("source_file").eqNullSafe(name))
+        assert got[name] == (own.count(), *[r.score for r in assess.quality_scorecard(own).collect()])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from tidemark.functions.expressions import (
 from tidemark.functions.frames import first_k_values, one_row
 from tidemark.functions.ranking import desc, exact_quantiles, global_rank
 from tidemark.operators.simjoin import similar_pairs
+from tidemark.session import shared_dir
 
 DEFAULT_AS_OF = datetime(2025, 9, 1, tzinfo=timezone.utc)
 
@@ -408,20 +410,30 @@ def company_variants(df: DataFrame, column: str = "company_name", threshold: flo
     return _variants(c, strip_legal_suffixes(F.col("raw")), threshold)
 
 
-def amount_formats(df: DataFrame, column: str = "amount") -> DataFrame:
-    """Five overlapping format counts of raw amount text and a consistency score."""
+def _amount_format_counts(column: str) -> dict[str, Column]:
+    """Counts of non-null amount texts and of those in each of five overlapping formats."""
     s = F.col(column).cast("string")
     nn = s.isNotNull()
-    agg = df.agg(
-        F.count_if(nn).alias("nonnull"),
-        F.count_if(nn & s.rlike(r"[$€£]")).alias("currency"),
-        F.count_if(nn & s.contains(",")).alias("comma"),
-        F.count_if(nn & (F.regexp_count(s, F.lit(r"\.")) == 1)).alias("decimal"),
-        F.count_if(nn & s.rlike("[eE]")).alias("letter_e"),
-        F.count_if(nn & F.regexp_replace(s, r"[,.]", "").rlike(r"(?U)^\d+$")).alias("digits_only"),
-    )
+    return {
+        "nonnull": F.count_if(nn),
+        "currency": F.count_if(nn & s.rlike(r"[$€£]")),
+        "comma": F.count_if(nn & s.contains(",")),
+        "decimal": F.count_if(nn & (F.regexp_count(s, F.lit(r"\.")) == 1)),
+        "letter_e": F.count_if(nn & s.rlike("[eE]")),
+        "digits_only": F.count_if(nn & F.regexp_replace(s, r"[,.]", "").rlike(r"(?U)^\d+$")),
+    }
+
+
+def _amount_format_score() -> Column:
+    """The share of the most frequent format among the counts of :func:`_amount_format_counts`."""
     best = F.greatest("currency", "comma", "decimal", "letter_e", "digits_only")
-    return agg.select("*", F.coalesce(pct(best, F.col("nonnull")), F.lit(0.0)).alias("score"))
+    return F.coalesce(pct(best, F.col("nonnull")), F.lit(0.0))
+
+
+def amount_formats(df: DataFrame, column: str = "amount") -> DataFrame:
+    """Five overlapping format counts of raw amount text and a consistency score."""
+    agg = df.agg(*[n.alias(k) for k, n in _amount_format_counts(column).items()])
+    return agg.select("*", _amount_format_score().alias("score"))
 
 
 def consistency_areas(df: DataFrame) -> DataFrame:
@@ -521,27 +533,119 @@ def timeliness_score(df: DataFrame, as_of: datetime | None = None, minimum: floa
 
 # ---------------------------------------------------------------- scorecards
 
+def _mean(values: list[Column]) -> Column:
+    return sum(values[1:], values[0]) / float(len(values)) if values else F.lit(None).cast("double")
+
+
+def _validity_rules(df: DataFrame) -> dict[str, tuple[Column, Column]]:
+    """Per column that is checked: whether a row counts for the check, and whether it passes."""
+    number = lambda c: F.col(c).cast("double")
+    given = lambda c: number(c).isNotNull() & ~F.isnan(number(c))
+    found = {
+        "event_id": lambda c: (F.col(c).isNotNull(), is_valid_uuid(c)),
+        "confidence": lambda c: (given(c), number(c).between(0.0, 1.0)),
+        "found_at": lambda c: (F.col(c).isNotNull(), parse_event_time(c).isNotNull()),
+        "category": lambda c: (F.col(c).isNotNull(), F.col(c).isin(rules.STANDARD_CATEGORIES)),
+        "amount_normalized": lambda c: (given(c), number(c) >= 0),
+    }
+    return {c: rule(c) for c, rule in found.items() if c in df.columns}
+
+
+# Per column whose spellings are compared: the least similarity of a variant pair, what a pair costs, and the text compared.
+_SPELLINGS = {
+    "category": (0.7, 5.0, lambda c: c),
+    "location": (0.8, 3.0, lambda c: c),
+    "company_name": (0.85, 2.0, strip_legal_suffixes),
+}
+
+
+def scored_groups(df: DataFrame, within: Sequence[str] = (), as_of: datetime | None = None,
+                  weights: dict[str, float] = rules.DIMENSION_WEIGHTS) -> DataFrame:
+    """Dimension scores of each group of rows that agree in ``within``, or of the whole table.
+
+    Each group is scored as the score functions above score a table of its rows
+    alone; nulls in ``within`` form a group. Returns the ``within`` columns,
+    ``rows`` and ``scores``, an array of ``dimension, score, passes, weight``
+    that ends with ``overall``.
+
+    The table is read twice: one aggregate counts what rows tell by themselves,
+    one shuffle counts the values of the columns that are compared across rows.
+    """
+    within = list(within)
+    shared_dir(df.sparkSession)
+    group = F.to_json(F.struct(*within)) if within else F.lit("all")
+    keyed = df.withColumn("_group", group)
+
+    # Repeated values, and spellings with their frequencies.
+    compared = [c for c in ("event_id", "summary", *_SPELLINGS) if c in df.columns]
+    value = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in compared]))
+    spelled = F.col("field").isin(list(_SPELLINGS))
+    counts = (keyed.select("_group", "ord", value.alias("v")).where("v.value IS NOT NULL")
+              .groupBy("_group", "v.field", "v.value").agg(F.count("*").alias("n"), F.min("ord").alias("first"))
+              .where(spelled | (F.col("n") > 1))
+              .select("_group", "field", F.when(spelled, F.col("value")).alias("value"), "n", "first").checkpoint(eager=True))
+    found = [counts.where(~spelled).groupBy("_group", "field").agg(F.sum("n").alias("found"))]
+    for c, (least, _, text) in _SPELLINGS.items():
+        items = counts.where(F.col("field") == c).select(
+            "_group", F.col("first").alias("id"), F.struct((-F.col("n")).alias("f"), F.col("first").alias("o")).alias("ord"),
+            text(F.col("value")).alias("value"))
+        pairs = similar_pairs(items, least, block=["_group"], upper=1.0)
+        found.append(pairs.groupBy("_group").agg(F.count("*").alias("found")).select("_group", F.lit(c).alias("field"), "found"))
+    across = reduce(DataFrame.unionByName, found).groupBy("_group").agg(
+        *[F.sum(F.when(F.col("field") == c, F.col("found"))).alias(f"_found_{c}") for c in ("event_id", "summary", *_SPELLINGS)])
+
+    tiers = [[f for f in fields if f in df.columns] for fields in (rules.CRITICAL_FIELDS, rules.OPTIONAL_FIELDS)]
+    valid = _validity_rules(df)
+    age = F.floor(micros_between(_as_of(as_of), parse_event_time("found_at")) / F.lit(MICROS_PER_DAY))
+    lag = micros_between(parse_event_time("found_at"), parse_event_time("article_published_at"))
+    measures = [
+        F.count("*").alias("rows"),
+        *[F.count_if(~is_missing(f, _dtype(df, f))).alias(f"_present_{f}") for f in dict.fromkeys(tiers[0] + tiers[1])],
+        *[F.count_if(checked).alias(f"_checked_{c}") for c, (checked, _) in valid.items()],
+        *[F.count_if(checked & passes).alias(f"_valid_{c}") for c, (checked, passes) in valid.items()],
+        F.count(age).alias("_aged"), F.count_if(age <= 30).alias("_fresh"),
+        F.count(lag).alias("_lagged"), F.count_if(lag <= 24 * MICROS_PER_HOUR).alias("_quick"),
+        *([n.alias(k) for k, n in _amount_format_counts("amount").items()] if "amount" in df.columns else []),
+    ]
+    alone = keyed.groupBy("_group", *within).agg(*measures) if within else df.agg(*measures).withColumn("_group", F.lit("all"))
+    both = alone.join(across, "_group", "left")
+
+    rows, times = F.col("rows"), lambda c: F.coalesce(F.col(f"_found_{c}"), F.lit(0))
+    share = lambda part, whole: F.try_divide(F.col(part) * F.lit(100.0), whole)
+    critical, optional = [F.coalesce(_mean([share(f"_present_{f}", rows) for f in t]), F.lit(0.0)) for t in tiers]
+    repeated = F.coalesce(F.try_divide(F.greatest(times("event_id"), times("summary")) * F.lit(100.0), rows), F.lit(0.0))
+    validity = round_half(_mean([F.coalesce(pct(F.col(f"_valid_{c}"), F.col(f"_checked_{c}")), F.lit(0.0)) for c in valid]), 2)
+    areas = [F.greatest(F.lit(0.0), F.lit(100.0) - times(c) * cost) for c, (_, cost, _) in _SPELLINGS.items() if c in df.columns]
+    consistency = round_half(_mean(areas + ([_amount_format_score()] if "amount" in df.columns else [])), 2)
+    fresh, quick = pct(F.col("_fresh"), F.col("_aged")), share("_quick", F.col("_lagged"))
+    timeliness = round_half(F.coalesce((fresh + quick) / 2, fresh, quick, F.lit(50.0)), 2)
+    marks = rules.PASS_MARKS
+    scores = {
+        "completeness": (round_half(critical * 0.7 + optional * 0.3, 2), critical >= marks["completeness"]),
+        "uniqueness": (round_half(F.greatest(F.lit(0.0), F.lit(100.0) - repeated), 2), repeated <= 100.0 - marks["uniqueness"]),
+        "validity": (validity, validity >= marks["validity"]),
+        "consistency": (consistency, consistency >= marks["consistency"]),
+        "timeliness": (timeliness, timeliness >= marks["timeliness"]),
+    }
+    entry = lambda dimension, score, passes, weight: F.struct(
+        F.lit(dimension).alias("dimension"), score.alias("score"), passes.alias("passes"), F.lit(float(weight)).alias("weight"))
+    each = both.select(*within, "rows", F.array(*[entry(d, *scores[d], weights[d]) for d in scores]).alias("scores"))
+    known = F.filter("scores", lambda s: s["score"].isNotNull())
+    total = lambda x: F.aggregate(F.transform(known, x), F.lit(0.0), lambda a, b: a + b)
+    overall = round_half(F.try_divide(total(lambda s: s["score"] * s["weight"]), total(lambda s: s["weight"])), 2)
+    return each.withColumn("scores", F.concat("scores", F.array(entry("overall", overall, F.lit(None).cast("boolean"), 1.0))))
+
+
 def quality_scorecard(df: DataFrame, as_of: datetime | None = None,
                       weights: dict[str, float] = rules.DIMENSION_WEIGHTS) -> DataFrame:
     """Five dimension scores with pass flags and their weighted overall score."""
-    parts = [
-        completeness_score(df).select(F.lit("completeness").alias("dimension"), "score", "passes"),
-        uniqueness_score(df).select(F.lit("uniqueness").alias("dimension"), "score", "passes"),
-        validity_score(df).select(F.lit("validity").alias("dimension"), "score", "passes"),
-        consistency_score(df).select(F.lit("consistency").alias("dimension"), "score", "passes"),
-        timeliness_score(df, as_of).select(F.lit("timeliness").alias("dimension"), "score", "passes"),
-    ]
-    dims = parts[0]
-    for p in parts[1:]:
-        dims = dims.unionByName(p)
-    w = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))])
-    dims = dims.withColumn("weight", w[F.col("dimension")])
-    overall = dims.agg(
-        round_half(F.try_divide(F.sum(F.when(F.col("score").isNotNull(), F.col("score") * F.col("weight"))),
-                                F.sum(F.when(F.col("score").isNotNull(), F.col("weight")))), 2).alias("score"))
-    overall = overall.select(F.lit("overall").alias("dimension"), "score", F.lit(None).cast("boolean").alias("passes"),
-                             F.lit(1.0).alias("weight"))
-    return dims.unionByName(overall)
+    return scored_groups(df, as_of=as_of, weights=weights).select(F.inline("scores"))
+
+
+def quality_by_file(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The scores of :func:`quality_scorecard` for the rows of each source file alone."""
+    scores = scored_groups(df, ["source_file"], as_of)
+    return scores.select("source_file", "rows", *[F.col("scores")[i]["score"].alias(d) for i, d in enumerate([*rules.DIMENSIONS, "overall"])])
 
 
 def quick_scorecard(df: DataFrame, as_of: datetime | None = None, assumed_consistency: float = 85.0,

@@ -120,3 +120,8 @@ def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def quick_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return assess.quick_scorecard(_events(spark, folder))
+
+
+def quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of each source file, to find the feeds that lower quality."""
+    return assess.quality_by_file(_events(spark, folder))

@@ -129,6 +129,9 @@ MONITOR_TARGETS = {
     "timeliness": 70.0,
 }
 
+# How far a score may fall between two runs before an alert.
+ALERT_DROPS = {"completeness": 5.0, "uniqueness": 2.0}
+
 # Impact label of each failing dimension.
 DIMENSION_IMPACT = {
     "completeness": "Missing values reduce the reliability of downstream analysis",

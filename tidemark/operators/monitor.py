@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from tidemark.functions import rules
 from tidemark.functions.expressions import MICROS_PER_DAY, pct, title_case, utc_date
+from tidemark.functions.frames import one_row
 
 DEFAULT_AS_OF = datetime(2025, 9, 1, tzinfo=timezone.utc)
 
@@ -214,12 +215,30 @@ def threshold_breaches(assessments: DataFrame, targets: dict[str, float] = rules
     )
 
 
-def metric_alerts(assessments: DataFrame, drops: dict[str, float] | None = None) -> DataFrame:
+def run_report(run: DataFrame, earlier: DataFrame, as_of: datetime, targets: dict[str, float] = rules.MONITOR_TARGETS,
+               drops: dict[str, float] = rules.ALERT_DROPS) -> DataFrame:
+    """Each score of one assessment ``run`` against the latest of the ``earlier`` runs up to ``as_of``.
+
+    ``breach``: the score is below its target. ``alert``: it fell by more than its
+    allowed drop. Both are false for scores without a target or an earlier run.
+    """
+    names = [*rules.DIMENSIONS, "overall"]
+    scores = F.struct(*[F.col(f"{d}_score").alias(d) for d in names])
+    last = earlier.where(F.col("assessment_date") <= F.lit(as_of)).agg(F.max_by(scores, F.struct("assessment_date", "run_id")).alias("before"))
+    entry = lambda d: F.struct(F.lit(d).alias("dimension"), F.col("now")[d].alias("score"), F.col("before")[d].alias("previous"),
+                               F.lit(targets.get(d)).cast("double").alias("target"), F.lit(drops.get(d)).cast("double").alias("drop"))
+    both = one_row(run.select("run_id", scores.alias("now")), last)
+    return both.select("run_id", F.inline(F.array(*map(entry, names)))).select(
+        "run_id", "dimension", "score", "previous", (F.col("score") - F.col("previous")).cast("decimal(6,2)").alias("change"),
+        F.coalesce(F.col("score") < F.col("target"), F.lit(False)).alias("breach"),
+        F.coalesce(F.col("previous") - F.col("score") > F.col("drop"), F.lit(False)).alias("alert"))
+
+
+def metric_alerts(assessments: DataFrame, drops: dict[str, float] = rules.ALERT_DROPS) -> DataFrame:
     """Alerts between consecutive runs where a score fell by more than its allowed drop.
 
     The history holds one row per run, so ordering it in one window is cheap.
     """
-    drops = drops or {"completeness": 5.0, "uniqueness": 2.0}
     w = Window.orderBy("assessment_date", "run_id")
     parts = []
     for dim, limit in drops.items():

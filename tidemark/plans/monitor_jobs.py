@@ -3,14 +3,20 @@
 Every job takes ``(spark, folder)`` where ``folder`` holds the warehouse
 tables (``dw_events``, ``dw_event_companies``, ``dw_companies``,
 ``dw_assessments``, ``dw_cleaning_ops``) as Parquet, and returns a DataFrame.
+The jobs on the quality history also take ``history``, the folder where runs
+are recorded (``warehouse_jobs.history_dir``); its runs then count as well.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import monitor
+from tidemark.plans import warehouse_jobs
+from tidemark.sources.sinks import new_run_id
 from tidemark.sources.tables import read_table, table_exists
 
 WAREHOUSE_TABLES = ["dw_events", "dw_companies", "dw_event_companies", "dw_assessments", "dw_cleaning_ops",
@@ -25,6 +31,15 @@ def _joined(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _assessments(spark: SparkSession, folder: str, history: str | None) -> DataFrame:
+    """One row per assessment run; a run recorded under ``history`` replaces one with the same id."""
+    given = read_table(spark, folder, "dw_assessments")
+    if history is None:
+        return given
+    recorded = spark.read.schema(given.schema).parquet(f"{history}/assessments").select(*given.columns)
+    return given.join(recorded.select("run_id"), "run_id", "left_anti").select(*given.columns).unionByName(recorded)
+
+
 def events_with_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse events joined through the bridge to their companies."""
     return _joined(spark, folder)
@@ -75,29 +90,43 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return monitor.top_categories(read_table(spark, folder, "dw_events"))
 
 
-def latest_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return monitor.latest_quality_summary(read_table(spark, folder, "dw_assessments"),
+def latest_quality_summary(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return monitor.latest_quality_summary(_assessments(spark, folder, history),
                                           read_table(spark, folder, "dw_cleaning_ops"))
 
 
-def quality_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return monitor.quality_trends(read_table(spark, folder, "dw_assessments"))
+def quality_trends(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return monitor.quality_trends(_assessments(spark, folder, history))
+
 
+def threshold_breaches(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return monitor.threshold_breaches(_assessments(spark, folder, history))
 
-def threshold_breaches(spark: SparkSession, folder: str) -> DataFrame:
-    return monitor.threshold_breaches(read_table(spark, folder, "dw_assessments"))
 
+def metric_alerts(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return monitor.metric_alerts(_assessments(spark, folder, history))
 
-def metric_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return monitor.metric_alerts(read_table(spark, folder, "dw_assessments"))
 
+def priority_issues(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return monitor.priority_issues(_assessments(spark, folder, history))
 
-def priority_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return monitor.priority_issues(read_table(spark, folder, "dw_assessments"))
 
+def improvement_roadmap(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    return monitor.improvement_roadmap(_assessments(spark, folder, history))
 
-def improvement_roadmap(spark: SparkSession, folder: str) -> DataFrame:
-    return monitor.improvement_roadmap(read_table(spark, folder, "dw_assessments"))
+
+def assess_and_monitor(spark: SparkSession, folder: str, run_id: int | None = None, as_of: datetime = warehouse_jobs.AS_OF,
+                       history: str | None = None) -> DataFrame:
+    """Score the event table, record the run, and report each score against the latest run before it.
+
+    Without ``run_id`` the run gets one above all in the history.
+    """
+    before = _assessments(spark, folder, history)
+    if run_id is None:
+        # Above all others, and yet not the id that another run at the same time would take.
+        run_id = (before.agg(F.max("run_id")).first()[0] or 0) + 1 + new_run_id() % 2**31
+    row = warehouse_jobs.record_assessment(spark, read_table(spark, folder, "event_records"), run_id, as_of)
+    return monitor.run_report(row, before.where(F.col("run_id") != run_id), as_of)
 
 
 def table_counts(spark: SparkSession, folder: str, tables: list[str] | None = None) -> DataFrame:

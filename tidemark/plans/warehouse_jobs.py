@@ -11,6 +11,7 @@ and writes nothing new.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def _warehouse_dir(spark: SparkSession) -> str:
     return f"{output_dir(spark)}/warehouse"
 
 
-def _history_dir(spark: SparkSession) -> str:
+def history_dir(spark: SparkSession) -> str:
+    """The folder where assessment runs are recorded."""
     return f"{output_dir(spark)}/history"
 
 
@@ -142,6 +144,26 @@ def load_flat(spark: SparkSession, cleaned: DataFrame, loaded_events: DataFrame,
     ], run_id)
 
 
+def verify_load(spark: SparkSession, cleaned: DataFrame, loaded_events: DataFrame) -> DataFrame:
+    """Checks of the loaded tables after :func:`load_flat`: ``metric, value``, where every value should be 0.
+
+    Counts event ids held twice, valid cleaned events found neither in the
+    target nor among ``loaded_events`` or the rejected rows, and bridge rows
+    that point to no event or company.
+    """
+    events, companies, bridge = [spark.read.parquet(f"{_warehouse_dir(spark)}/{t}") for t in ("events", "companies", "event_companies")]
+    rejected = spark.read.parquet(f"{_warehouse_dir(spark)}/rejected/events").select(F.get_json_object("row", "$.event_id").alias("event_id"))
+    held = events.select("event_id").union(loaded_events.select("event_id")).union(rejected)
+    found = {
+        "repeated_events": events.groupBy("event_id").count().where("count > 1"),
+        "lost_events": cleaned.select("event_id").where("event_id IS NOT NULL").distinct().join(held, "event_id", "left_anti"),
+        "links_without_event": bridge.join(events, "event_id", "left_anti"),
+        "links_without_company": bridge.join(companies, "company_id", "left_anti"),
+    }
+    return reduce(DataFrame.unionByName, [
+        rows.agg(F.count("*").cast("double").alias("value")).select(F.lit(m).alias("metric"), "value") for m, rows in found.items()])
+
+
 def upsert_events(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The events table after merging the load files' events by event id; main columns only.
 
@@ -170,7 +192,7 @@ def record_assessment(spark: SparkSession, events: DataFrame, run_id: int, as_of
     partition, so a rerun with the same ``run_id`` leaves one row."""
     card = assess.quality_scorecard(events, as_of).checkpoint(eager=True)
     total = events.agg(F.count(F.lit(1)).alias("total_records"))
-    hist = _history_dir(spark)
+    hist = history_dir(spark)
     metrics = warehouse.metric_rows(card, run_id, as_of)
     metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("assessment_id") \
         .parquet(f"{hist}/quality_metrics")
@@ -213,5 +235,5 @@ def cleaning_history(spark: SparkSession, folder: str, run_id: int | None = None
     stats = clean.cleaning_stats(raw, audited)
     ops = warehouse.cleaning_ops_rows(stats, run_id, as_of).checkpoint(eager=True)
     ops.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("assessment_id") \
-        .parquet(f"{_history_dir(spark)}/cleaning_ops")
+        .parquet(f"{history_dir(spark)}/cleaning_ops")
     return ops.drop("operation_date")

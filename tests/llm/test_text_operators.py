@@ -144,6 +144,18 @@ def test_personal_data_and_revealing_words(spark):
     assert "Zephyrine" not in masked[0] and "[EMAIL]" in masked[0] and masked[10] == rows[5][1] and masked[50] is None
 
 
+def test_revealing_words_are_masked_away_from_their_entity(spark):
+    # Made-up people and addresses.
+    mail = "jo.doe@mail.example.com"
+    rows = [(i, f"{prose(i, 8)} Zephyrine {mail} {prose(i + 50, 8)}") for i in range(6)]
+    rows += [(6, f"{mail} {prose(6, 20)} zephyrine, Zephyrine"), (7, f"{prose(7, 20)} ZEPHYRINE")] + [(i, prose(i, 40)) for i in range(10, 400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in personal_data.personal_data(df).where("doc_id < 8").collect()}
+    assert [got[i].n_word for i in (0, 6, 7)] == [1, 2, 1]
+    assert got[7].spans == f"word:{len(rows[7][1]) - 9}:{len(rows[7][1])}"
+    assert not any("zephyrine" in r.text.lower() for r in personal_data.sanitise(df).collect())
+
+
 def test_secrets_are_confirmed_by_structure():
     # Made-up tokens: a signed-token header, and a small key of the right nesting.
     import base64

@@ -4,7 +4,8 @@ Addresses and numbers are found by their form. A word next to them can reveal th
 too: the corpus shows how much. If a word w stands near an entity e in many places
 and seldom elsewhere, knowing w tells most of the information of e. With document
 frequencies, the share told is 1 + log P(e | w) / IC(e), where IC(e) = -log P(e).
-Words above a threshold are masked along with the entity.
+Words above a threshold are masked along with the entity, and wherever else they
+stand: away from the entity they disclose it just as well.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tidemark.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 BROADCAST_ROWS = 1_000_000
+BATCH_WORDS = 200_000
 
 Span = tuple[str, int, int]
 
@@ -70,15 +72,27 @@ def entity_spans(text: str) -> list[Span]:
     return found
 
 
-def nearby_words(text: str, span: Span, reach: int, spans: list[Span]) -> list[tuple[str, int, int]]:
+def nearby_words(text: str, span: Span, reach: int, spans: list[Span]) -> list[str]:
     """The ``reach`` words on either side of a span, outside all spans; short words tell nothing."""
     begin, end = max(0, span[1] - 24 * reach), min(len(text), span[2] + 24 * reach)
     before = [m for m in _WORD.finditer(text, begin, span[1])][-reach:]
     after = [m for m in _WORD.finditer(text, span[2], end)][:reach]
-    return [(m[0].lower(), m.start(), m.end()) for m in before + after
+    return [m[0].lower() for m in before + after
             if m.end() - m.start() > 3 and not any(s < m.end() and m.start() < e for _, s, e in spans)]
 
 
+def placed_words(text: str) -> Iterator[tuple[str, int, int]]:
+    """``(word, start, end)`` of every word outside all addresses and numbers, in lower case."""
+    spans, k, covered = sorted(s[1:] for s in entity_spans(text)), 0, 0
+    for m in _WORD.finditer(text):
+        start, end = m.span()
+        while k < len(spans) and spans[k][0] < end:
+            covered = max(covered, spans[k][1])
+            k += 1
+        if covered <= start:
+            yield m[0].lower(), start, end
+
+
 def describe(spans: list[Span]) -> str:
     return ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
 
@@ -98,24 +112,23 @@ def find_entities(docs: DataFrame, reach: int = 5) -> DataFrame:
                 words = []
                 for span in found:
                     around = nearby_words(text, span, reach, found)
-                    context = hashlib.blake2b(" ".join(w for w, _, _ in around).encode(), digest_size=8).hexdigest()
+                    context = hashlib.blake2b(" ".join(around).encode(), digest_size=8).hexdigest()
                     entity = text[span[1]:span[2]].lower()
-                    words += [{"entity": entity, "context": context, "word": w, "start": s, "end": e} for w, s, e in around]
+                    words += [{"entity": entity, "context": context, "word": w} for w in around]
                 near.append(words)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(counts[k], pa.int64()) for k in KINDS),
                  pa.array(spans, pa.string()), pa.array(near, near_type)],
                 ["doc_id", "text_hash", *(f"n_{k}" for k in KINDS), "spans", "near"])
 
-    near_type = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.string()), ("word", pa.string()),
-                                    ("start", pa.int32()), ("end", pa.int32())]))
+    near_type = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.string()), ("word", pa.string())]))
     schema = ("doc_id long, text_hash long, " + ", ".join(f"n_{k} long" for k in KINDS)
-              + ", spans string, near array<struct<entity: string, context: string, word: string, start: int, end: int>>")
+              + ", spans string, near array<struct<entity: string, context: string, word: string>>")
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
 def revealing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
-    """``(entity, word)`` pairs where the word tells at least ``threshold`` of the entity's information.
+    """The words that tell at least ``threshold`` of the information of an entity they stand near.
 
     A pair must stand in ``support`` different surroundings, so copies of one text
     prove nothing. Word frequencies are counted over all of ``docs``.
@@ -123,20 +136,42 @@ def revealing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9, s
     near = found.select(F.explode("near").alias("n")).select("n.entity", "n.context", "n.word").distinct()
     pairs = stored(near.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= support))
     if pairs.isEmpty():
-        return pairs.select("entity", "word")
+        return pairs.select("word")
     entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
     wanted = stored(pairs.select("word").distinct())
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")))
     counts = docs.select(words.alias("word")).join(small(wanted, BROADCAST_ROWS), "word").groupBy("word").agg(F.count("*").alias("n_word"))
     information = F.greatest(F.log2(F.lit(docs.count()) / F.col("n_entity")), F.lit(1.0))
     told = 1 + F.log2(F.least(F.col("together") / F.col("n_word"), F.lit(1.0))) / information
-    return pairs.join(counts, "word").join(entities, "entity").where(told >= threshold).select("entity", "word")
+    return pairs.join(counts, "word").join(entities, "entity").where(told >= threshold).select("word").distinct()
+
 
+def words_of_texts(docs: DataFrame) -> DataFrame:
+    """``(text_hash, word, start, end)`` for every word of every whole text, outside addresses and numbers."""
+    names, kinds = ["text_hash", "word", "start", "end"], [pa.int64(), pa.string(), pa.int32(), pa.int32()]
 
-def revealing_spans(found: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``(text_hash, words)``: the places of revealing words, for each text that has any."""
-    near = found.select("text_hash", F.explode("near").alias("n")).select("text_hash", "n.*")
-    spans = near.join(pairs, ["entity", "word"]).select("text_hash", F.struct("start", "end").alias("span")).distinct()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            for text_hash, text in zip(batch.column("text_hash").to_pylist(), batch.column("text")):
+                for word in placed_words(text.as_py() or ""):
+                    rows.append((text_hash, *word))
+                    if len(rows) == BATCH_WORDS:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+                        rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+    return docs.select(F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, "text_hash long, word string, start int, end int")
+
+
+def revealing_spans(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``(text_hash, words)``: all places of revealing words, for each text that has any."""
+    revealing = stored(revealing)
+    if revealing.isEmpty():
+        return docs.sparkSession.createDataFrame([], "text_hash long, words array<struct<start: int, end: int>>")
+    places = words_of_texts(docs).join(small(revealing, BROADCAST_ROWS), "word")
+    spans = places.select("text_hash", F.struct("start", "end").alias("span")).distinct()
     return spans.groupBy("text_hash").agg(F.array_sort(F.collect_list("span")).alias("words"))
 
 
@@ -149,7 +184,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     One row per row; a null text counts as empty.
     """
     found = stored(find_entities(docs))
-    extra = stored(revealing_spans(found, revealing_words(docs, found)))
+    extra = stored(revealing_spans(docs, revealing_words(docs, found)))
     words = F.transform("words", lambda s: F.concat_ws(":", F.lit("word"), s["start"], s["end"]))
     return found.join(small(extra, BROADCAST_ROWS), "text_hash", "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"),
@@ -175,7 +210,7 @@ def mask(text: str, words: list[dict] | None) -> str:
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked in ``text``; all other columns and rows stay. Null texts stay null."""
     found = stored(find_entities(docs))
-    extra = stored(revealing_spans(found, revealing_words(docs, found)))
+    extra = stored(revealing_spans(docs, revealing_words(docs, found)))
     joined = docs.withColumn("text_hash", F.xxhash64("text")).join(small(extra, BROADCAST_ROWS), "text_hash", "left")
     names = docs.columns
 

@@ -156,6 +156,18 @@ def test_revealing_words_are_masked_away_from_their_entity(spark):
     assert not any("zephyrine" in r.text.lower() for r in personal_data.sanitise(df).collect())
 
 
+def test_copies_neither_prove_nor_hide_revealing_words(spark):
+    # Made-up people and addresses.
+    copied = [f"{prose(i, 8)} Zephyrine jo.doe@mail.example.com {prose(i + 50, 8)}" for i in range(3)]
+    line = "Quillon al.roe@mail.example.com"
+    texts = copied * 40 + [f"{prose(i, 12)} write to our dear friend {line} or to any other person {prose(i + 50, 12)}" for i in range(60, 65)]
+    texts += [f"{prose(9, 8)} Marwenna cy.poe@mail.example.com {prose(59, 8)}"] * 40 + [prose(i, 40) for i in range(100, 300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_entities(df)
+    words = {r.word for r in personal_data.revealing_words(df, found).collect()}
+    assert {"zephyrine", "quillon"} <= words and "marwenna" not in words
+
+
 def test_secrets_are_confirmed_by_structure():
     # Made-up tokens: a signed-token header, and a small key of the right nesting.
     import base64

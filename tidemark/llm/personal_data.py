@@ -1,18 +1,18 @@
 """Personal data, and the words that give it away.
 
 Addresses and numbers are found by their form. A word next to them can reveal them
-too: the corpus shows how much. If a word w stands near an entity e in many places
-and seldom elsewhere, knowing w tells most of the information of e. With document
-frequencies, the share told is 1 + log P(e | w) / IC(e), where IC(e) = -log P(e).
+too: the corpus shows how much. If a word w stands near an entity e in many texts
+and seldom elsewhere, knowing w tells most of the information of e. With frequencies
+in distinct texts, the share told is 1 + log P(e | w) / IC(e), where IC(e) = -log P(e).
 Words above a threshold are masked along with the entity, and wherever else they
 stand: away from the entity they disclose it just as well.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -98,7 +98,10 @@ def describe(spans: list[Span]) -> str:
 
 
 def find_entities(docs: DataFrame, reach: int = 5) -> DataFrame:
-    """Per row: doc_id, text_hash, a count for each kind, spans as text, and the words near each entity."""
+    """Per row: doc_id, text_hash, a count for each kind, spans as text, and the words near each entity.
+
+    Each pair of an entity and a word stands once in ``near``; an empty word stands for the entity itself.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,58 +112,71 @@ def find_entities(docs: DataFrame, reach: int = 5) -> DataFrame:
                 for k in KINDS:
                     counts[k].append(sum(s[0] == k for s in found))
                 spans.append(describe(found))
-                words = []
-                for span in found:
-                    around = nearby_words(text, span, reach, found)
-                    context = hashlib.blake2b(" ".join(around).encode(), digest_size=8).hexdigest()
-                    entity = text[span[1]:span[2]].lower()
-                    words += [{"entity": entity, "context": context, "word": w} for w in around]
-                near.append(words)
+                pairs = {(text[span[1]:span[2]].lower(), w) for span in found for w in ("", *nearby_words(text, span, reach, found))}
+                near.append([{"entity": e, "word": w} for e, w in sorted(pairs)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(counts[k], pa.int64()) for k in KINDS),
                  pa.array(spans, pa.string()), pa.array(near, near_type)],
                 ["doc_id", "text_hash", *(f"n_{k}" for k in KINDS), "spans", "near"])
 
-    near_type = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.string()), ("word", pa.string())]))
+    near_type = pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string())]))
     schema = ("doc_id long, text_hash long, " + ", ".join(f"n_{k} long" for k in KINDS)
-              + ", spans string, near array<struct<entity: string, context: string, word: string>>")
+              + ", spans string, near array<struct<entity: string, word: string>>")
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
+def _in_batches(rows: Iterator[tuple], fields: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, BATCH_WORDS)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*some), fields.values())], list(fields))
+
+
+def shared_among_copies(df: DataFrame, copies: DataFrame) -> DataFrame:
+    """``df`` with ``share``, one divided by the number of copies of the row's text: sums of it count distinct texts."""
+    return df.join(small(copies, BROADCAST_ROWS), "text_hash", "left").withColumn("share", 1 / F.coalesce("copies", F.lit(1))).drop("copies")
+
+
+def word_shares(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``(word, share)`` for each different word of every whole text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((word, share) for batch in batches for text, share in zip(batch.column("text"), batch.column("share").to_pylist())
+                for word in {w.lower() for w in set(_WORD.findall(text.as_py() or ""))})
+        yield from _in_batches(rows, {"word": pa.string(), "share": pa.float64()})
+
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    return shared_among_copies(texts, copies).select("text", "share").mapInArrow(run, "word string, share double")
+
+
 def revealing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
     """The words that tell at least ``threshold`` of the information of an entity they stand near.
 
-    A pair must stand in ``support`` different surroundings, so copies of one text
-    prove nothing. Word frequencies are counted over all of ``docs``.
+    A pair must stand in ``support`` distinct texts. All frequencies count distinct
+    texts, so copies of one text prove nothing and hide nothing.
     """
-    near = found.select(F.explode("near").alias("n")).select("n.entity", "n.context", "n.word").distinct()
-    pairs = stored(near.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= support))
+    copies = stored(found.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"))
+    texts = F.round(F.sum("share"))
+    shared = shared_among_copies(found.select("text_hash", "near"), copies)
+    near = shared.select("share", F.explode("near").alias("n")).select("share", "n.entity", "n.word")
+    frequent = stored(near.groupBy("entity", "word").agg(texts.alias("together")).where(F.col("together") >= support))
+    pairs = frequent.where("word != ''")
     if pairs.isEmpty():
         return pairs.select("word")
-    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    entities = frequent.where("word = ''").select("entity", F.col("together").alias("n_entity"))
     wanted = stored(pairs.select("word").distinct())
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")))
-    counts = docs.select(words.alias("word")).join(small(wanted, BROADCAST_ROWS), "word").groupBy("word").agg(F.count("*").alias("n_word"))
-    information = F.greatest(F.log2(F.lit(docs.count()) / F.col("n_entity")), F.lit(1.0))
+    counts = word_shares(docs, copies).join(small(wanted, BROADCAST_ROWS), "word").groupBy("word").agg(texts.alias("n_word"))
+    total = shared_among_copies(found.select("text_hash"), copies).agg(texts).first()[0]
+    information = F.greatest(F.log2(F.lit(total) / F.col("n_entity")), F.lit(1.0))
     told = 1 + F.log2(F.least(F.col("together") / F.col("n_word"), F.lit(1.0))) / information
     return pairs.join(counts, "word").join(entities, "entity").where(told >= threshold).select("word").distinct()
 
 
 def words_of_texts(docs: DataFrame) -> DataFrame:
     """``(text_hash, word, start, end)`` for every word of every whole text, outside addresses and numbers."""
-    names, kinds = ["text_hash", "word", "start", "end"], [pa.int64(), pa.string(), pa.int32(), pa.int32()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for batch in batches:
-            for text_hash, text in zip(batch.column("text_hash").to_pylist(), batch.column("text")):
-                for word in placed_words(text.as_py() or ""):
-                    rows.append((text_hash, *word))
-                    if len(rows) == BATCH_WORDS:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
-                        rows = []
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        rows = ((text_hash, *word) for batch in batches for text_hash, text in zip(batch.column("text_hash").to_pylist(), batch.column("text"))
+                for word in placed_words(text.as_py() or ""))
+        yield from _in_batches(rows, {"text_hash": pa.int64(), "word": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
     return docs.select(F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, "text_hash long, word string, start int, end int")
 

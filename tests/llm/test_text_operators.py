@@ -183,6 +183,31 @@ def test_secrets_are_confirmed_by_structure():
     assert secret_scan.confirmed_spans(armoured, []) == [("public_key", 0, len(armoured))]
 
 
+def test_keys_are_confirmed_in_every_common_wrapping():
+    # Made-up keys: the right nesting around bytes that mean nothing.
+    import base64
+    der = lambda tag, *parts: bytes([tag, 0x82]) + len(b"".join(parts)).to_bytes(2, "big") + b"".join(parts)
+    number = der(2, bytes(range(1, 129)))
+    b64 = lambda data: base64.b64encode(data).decode()
+    wrap = lambda text, by="\n": by.join(text[k:k + 64] for k in range(0, len(text), 64))
+    pem = lambda body, by="\n", label="PRIVATE KEY": f"-----BEGIN {label}-----{by}{body}{by}-----END {label}-----"
+    rsa = der(0x30, b"\x02\x01\0", *[number] * 8)
+    dsa = der(0x30, b"\x02\x01\0", *[number] * 5)
+    locked = der(0x30, der(0x30, bytes.fromhex("06092a864886f70d01050d"), der(0x30)), der(4, bytes(256)))
+    digest = der(0x30, der(0x30, bytes.fromhex("0609608648016503040201"), b"\x05\0"), der(4, bytes(256)))
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    keys = [pem(wrap(b64(rsa), "\\n"), "\\n"), pem(headers + wrap(b64(bytes(range(160)))), label="RSA PRIVATE KEY"), pem("Comment: mine\n\n" + wrap(b64(rsa))),
+            wrap(b64(rsa)), wrap(b64(rsa), "\\n"), b64(pem(wrap(b64(rsa))).encode()), wrap(b64(pem(wrap(b64(rsa))).encode())),
+            b64(dsa), b64(locked), rsa.hex().upper()]
+    for key in keys:
+        assert secret_scan.confirmed_spans(f"made up:\n{key}\nand so on", []) == [("private_key", 9, 9 + len(key))], key[:80]
+    assert secret_scan.confirmed_spans(b64(digest), []) == []
+    listed = [b64(bytes(len(dsa))), b64(dsa), b64(dsa)]
+    assert len(secret_scan.confirmed_spans("\n".join(listed), [])) == 2
+    header = base64.urlsafe_b64encode(b'{\n  "alg": "HS256"\n}').decode().rstrip("=")
+    assert header.startswith("ewog") and secret_scan.confirmed_spans(f"{header}.e30.abc", []) == [("signed_token", 0, len(header) + 8)]
+
+
 def test_spans_equal_the_plain_patterns():
     parts = ["@", "a", "b.c", "-", "1", "4111 1111 1111 1111", "255", ".", "+1", " ", "(", "é", "token=", "AKIA", "ABCDEFGH12345678",
              "0123456789abcdef", "deadbeef", "\n", "5500-0000-0000-0004", "1.2.3.4"]

@@ -24,8 +24,16 @@ KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]*+")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}+={0,2}")
+_ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}+")
+#: A JSON object in base64 starts with "ey", or with "ew" if a line break follows its brace.
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]{6,}+\.[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]*+")
+#: Line breaks as such, or escaped as in JSON.
+_BREAK = r"(?:\r?\n|(?:\\+r)?\\+n)"
+_BREAKS = re.compile(_BREAK)
+_ENCODED = re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/_-])(?!(?<=\\)n))[A-Za-z0-9+/_-]{40,}+={0,2}")
+_NEXT_LINE = re.compile(_BREAK + r"[\x20\t]*([A-Za-z0-9+/_-]++={0,2})")
+_PEM_HEADER = re.compile(r"(?:Proc-Type|DEK-Info):[\x20\t]*\S+|^[\x20\t]*[A-Za-z][A-Za-z0-9-]*+:.*$", re.MULTILINE)
+_PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----")
 
 
@@ -70,9 +78,14 @@ def key_kind(data: bytes) -> str | None:
         return None
     parts = _der_items(outer[0][1]) or []
     tags = [t for t, _ in parts]
-    algorithm = [t for t, _ in _der_items(next((c for t, c in parts if t == 0x30), b"")) or []]
+    named = _der_items(next((c for t, c in parts if t == 0x30), b"")) or []
+    algorithm = [t for t, _ in named]
     if len(tags) >= 9 and set(tags) <= {0x02, 0x30} or tags[:3] == [0x02, 0x30, 0x04] and algorithm[:1] == [0x06] or tags[:2] == [0x02, 0x04]:
         return "private_key"
+    if tags == [0x30, 0x04] and algorithm[:1] == [0x06] and named[0][1].startswith(_PASSWORD_BASED):
+        return "private_key"
+    if tags == [0x02] * 6 and parts[0][1] == b"\0" and len(parts[1][1]) >= 64:
+        return "private_key"
     if tags == [0x30, 0x03] and algorithm[:1] == [0x06] or tags == [0x02, 0x02] and len(parts[0][1]) >= 64:
         return "public_key"
     return None
@@ -96,28 +109,66 @@ def _is_signed_token(text: str) -> bool:
         return False
 
 
-def confirmed_spans(text: str, hex_runs: list[Span]) -> list[Span]:
-    """Signed tokens and encoded keys, by place."""
-    found = []
-    if "eyJ" in text or "ey" in text:
-        found += [("signed_token", m.start(), m.end()) for m in _SIGNED.finditer(text) if m[0][:2] == "ey" and _is_signed_token(m[0])]
-    armoured, at = [], 0
+def _armoured_kind(label: str, body: str) -> str | None:
+    """The kind of key between two armour lines, whatever headers and line breaks it has."""
+    body = _BREAKS.sub("\n", body)
+    data = _decoded("".join(_PEM_HEADER.sub("", body).split()))
+    if "DEK-Info:" in body and label.endswith("PRIVATE KEY"):
+        # The cipher hides the nested parts, but it works in whole blocks.
+        return "private_key" if data and len(data) % 8 == 0 else None
+    return _content_kind(data)
+
+
+def _armoured_spans(text: str) -> list[Span]:
+    found, at = [], 0
     while m := _ARMOUR.search(text, at):
         end = text.find(f"-----END {m[1]}-----", m.end())
         if end < 0:
             at = m.end()
             continue
         at = end + len(m[1]) + 14
-        kind = key_kind(_decoded("".join(text[m.end():end].split())))
-        if kind:
+        if kind := _armoured_kind(m[1], text[m.end():end]):
             found.append((kind, m.start(), at))
-            armoured.append((m.start(), at))
-    inside = lambda s: any(a <= s < b for a, b in armoured)
-    for m in _ENCODED.finditer(text):
-        if not inside(m.start()) and (kind := key_kind(_decoded(m[0]))):
-            found.append((kind, m.start(), m.end()))
-    for _, s, e in hex_runs:
-        if (e - s) % 2 == 0 and not inside(s) and (kind := key_kind(bytes.fromhex(text[s:e]))):
+    return found
+
+
+def _content_kind(data: bytes) -> str | None:
+    """The kind of key that decoded bytes are, or hold as armoured text; a private one counts first."""
+    if b"-----BEGIN " in data:
+        return min((k for k, _, _ in _armoured_spans(data.decode("latin-1"))), default=None)
+    return key_kind(data)
+
+
+def _encoded_spans(text: str) -> Iterator[Span]:
+    """Keys in base64 without armour, on one line or wrapped over lines of one width."""
+    at = 0
+    while m := _ENCODED.search(text, at):
+        at, lines, ends = m.end(), [m[0]], [m.end()]
+        while len(lines[-1]) == len(m[0]) and (more := _NEXT_LINE.match(text, ends[-1])) and len(more[1]) <= len(m[0]):
+            lines.append(more[1])
+            ends.append(more.end())
+        # The last line can be a word of the text that follows.
+        for n in (len(lines), len(lines) - 1):
+            if n and (kind := _content_kind(_decoded("".join(lines[:n])))):
+                at = ends[n - 1]
+                yield kind, m.start(), at
+                break
+        else:
+            at = ends[max(len(lines) - 2, 0)]
+            for line, end in zip(lines, ends):
+                if len(line) >= 40 and (kind := _content_kind(_decoded(line))):
+                    yield kind, end - len(line), end
+
+
+def confirmed_spans(text: str, hex_runs: list[Span]) -> list[Span]:
+    """Signed tokens and encoded keys, by place."""
+    found = [("signed_token", m.start(), m.end()) for m in _SIGNED.finditer(text) if _is_signed_token(m[0])]
+    armoured = _armoured_spans(text)
+    found += armoured
+    inside = lambda s: any(a <= s < b for _, a, b in armoured)
+    found += [s for s in _encoded_spans(text) if not inside(s[1])]
+    for s, e in {(s, e) for _, s, e in hex_runs} | {m.span() for m in _ANY_HEX.finditer(text)}:
+        if (e - s) % 2 == 0 and not inside(s) and (kind := _content_kind(bytes.fromhex(text[s:e]))):
             found.append((kind, s, e))
     return sorted(set(found), key=lambda s: (s[1], s[0]))
 

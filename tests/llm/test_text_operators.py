@@ -168,6 +168,14 @@ def test_copies_neither_prove_nor_hide_revealing_words(spark):
     assert {"zephyrine", "quillon"} <= words and "marwenna" not in words
 
 
+def test_short_names_are_masked_and_common_short_words_stay(spark):
+    # Made-up people and addresses.
+    rows = [(i, f"{prose(i, 8)} of 李明 Kim 12B jo.doe@mail.example.com {prose(i + 50, 8)}") for i in range(5)]
+    rows += [(i, f"{prose(i, 20)} of {prose(i + 500, 20)}") for i in range(10, 200)]
+    masked = personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 5").collect()
+    assert all(" of [WORD] [WORD] [WORD] [EMAIL] " in r.text for r in masked)
+
+
 def test_secrets_are_confirmed_by_structure():
     # Made-up tokens: a signed-token header, and a small key of the right nesting.
     import base64

@@ -73,12 +73,12 @@ def entity_spans(text: str) -> list[Span]:
 
 
 def nearby_words(text: str, span: Span, reach: int, spans: list[Span]) -> list[str]:
-    """The ``reach`` words on either side of a span, outside all spans; short words tell nothing."""
+    """The ``reach`` words on either side of a span, outside all spans."""
     begin, end = max(0, span[1] - 24 * reach), min(len(text), span[2] + 24 * reach)
     before = [m for m in _WORD.finditer(text, begin, span[1])][-reach:]
     after = [m for m in _WORD.finditer(text, span[2], end)][:reach]
     return [m[0].lower() for m in before + after
-            if m.end() - m.start() > 3 and not any(s < m.end() and m.start() < e for _, s, e in spans)]
+            if not any(s < m.end() and m.start() < e for _, s, e in spans)]
 
 
 def placed_words(text: str) -> Iterator[tuple[str, int, int]]:
@@ -162,12 +162,11 @@ def revealing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9, s
     if pairs.isEmpty():
         return pairs.select("word")
     entities = frequent.where("word = ''").select("entity", F.col("together").alias("n_entity"))
-    wanted = stored(pairs.select("word").distinct())
-    counts = word_shares(docs, copies).join(small(wanted, BROADCAST_ROWS), "word").groupBy("word").agg(texts.alias("n_word"))
+    counts = word_shares(docs, copies).groupBy("word").agg(texts.alias("n_word"))
     total = shared_among_copies(found.select("text_hash"), copies).agg(texts).first()[0]
     information = F.greatest(F.log2(F.lit(total) / F.col("n_entity")), F.lit(1.0))
     told = 1 + F.log2(F.least(F.col("together") / F.col("n_word"), F.lit(1.0))) / information
-    return pairs.join(counts, "word").join(entities, "entity").where(told >= threshold).select("word").distinct()
+    return small(pairs, BROADCAST_ROWS).join(counts, "word").join(entities, "entity").where(told >= threshold).select("word").distinct()
 
 
 def words_of_texts(docs: DataFrame) -> DataFrame:

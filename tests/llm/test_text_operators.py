@@ -239,6 +239,21 @@ def test_licenses_are_found_where_they_stand(odd, spark):
     assert license_scan.find_licenses(odd[0]).count() == len(odd[1])
 
 
+def test_each_license_is_told_from_its_likes(spark):
+    gnu = ("This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
+           "Free Software Foundation; either version {2} of the License, or (at your option) any later version.")
+    texts = [("GPL-2.0", gnu.format("program", "General Public License", "2")), ("GPL-3.0", gnu.format("program", "General Public License", "3")),
+             ("LGPL-2.1", gnu.format("library", "Lesser General Public License", "2.1")),
+             ("AGPL-3.0", gnu.format("program", "Affero General Public License", "3")), ("MIT", "Licensed under the MIT License")]
+    bsd, isc = license_scan.NOTICES["BSD-2-Clause"][0], license_scan.NOTICES["ISC"][0]
+    texts += [("BSD-2-Clause", bsd.replace("1.", "*").replace("2.", "*")),
+              ("ISC", f'{isc} THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES')]
+    texts += [(name, notice) for name, notices in license_scan.NOTICES.items() for notice in notices]
+    rows = [(i, f"{prose(i, 30)}\n{t}\n{prose(i + 900, 30)}") for i, (_, t) in enumerate(texts)]
+    got = {r.doc_id: r.licenses for r in license_scan.find_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert [(texts[i], got[i]) for i in got if got[i] != texts[i][0]] == []
+
+
 def test_fingerprints_follow_the_text(odd):
     df, rows = odd
     prints = {r.doc_id: r.f for r in spot_signatures.with_signatures(df, "text", "f").collect()}

@@ -18,16 +18,48 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.llm.text_arrays import ALPHANUMERIC, mix, runs, words
 from tidemark.sources.tables import read_table
 
+_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution. "
+)
+_AS_IS = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"
+
+
+def _gnu(name: str, version: str) -> tuple[str, ...]:
+    """The standard headers of a GNU license, for this version alone and with later ones, and its short forms."""
+    start = f"you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation"
+    return (
+        f"This program is free software: {start}, either version {version} of the License, or (at your option) any later version.",
+        f"This program is free software; {start}; version {version} of the License.",
+        f"{start}, version {version}.",
+        f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation",
+        f"Licensed under the GNU {name}, version {version}.",
+        f"Licensed under the GNU {name} v{version}.",
+    )
+
+
 #: Notices by license, as their licenses or authors give them.
-NOTICES: dict[str, tuple[str, ...]] = {
+_TEXTS: dict[str, tuple[str, ...]] = {
+    "0BSD": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES",
+    ),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "SPDX-License-Identifier: Apache-2.0",
+    ),
+    "BSD-2-Clause": (
+        _CONDITIONS + _AS_IS,
+        "Licensed under the BSD 2-Clause License.",
     ),
     "BSD-3-Clause": (
+        _CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission. " + _AS_IS,
+        "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "SPDX-License-Identifier: BSD-3-Clause",
     ),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.",
@@ -37,29 +69,72 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-ND-4.0": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
     "CC-BY-SA-4.0": (
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "CC0 1.0 Universal Public Domain Dedication",
+    ),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+    ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License 2.0.",
+    ),
     "GPL-2.0": (
+        *_gnu("General Public License", "2"),
         "This work is licensed under the GNU General Public License, version 2.",
         "SPDX-License-Identifier: GPL-2.0-only",
     ),
     "GPL-3.0": (
+        *_gnu("General Public License", "3"),
         "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+        "Licensed under the ISC License.",
+    ),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
     "MIT": (
+        "Licensed under the MIT License.",
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License 2.0.",
+    ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
+    ),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. "
+        "In no event will the authors be held liable for any damages arising from the use of this software.",
+        "Licensed under the zlib License.",
     ),
 }
+NOTICES = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in _TEXTS.items()}
 SHINGLE = 3
 BANDS = 24
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -111,9 +186,9 @@ class NoticeIndex:
 
 
 def _without_overlap(matches: list[tuple[float, int, str, int, int]]) -> list[tuple[str, int, int]]:
-    """The best match at each place: by containment, then by length of the notice."""
+    """The best match at each place: by the runs of words found, then by their share of the notice."""
     kept: list[tuple[str, int, int]] = []
-    for _, _, name, start, end in sorted(matches, key=lambda m: (-m[0], -m[1], m[2], m[3])):
+    for _, _, name, start, end in sorted(matches, key=lambda m: (-round(m[0] * m[1]), -m[0], m[2], m[3])):
         if all(end <= s or e <= start for _, s, e in kept):
             kept.append((name, start, end))
     return sorted(kept, key=lambda m: (m[1], m[0]))

@@ -84,9 +84,8 @@ def similar_losers(df: DataFrame, threshold: float = 0.9, company: str = "compan
     otherwise ``e`` loses (also when either confidence is missing).
 
     Rows are grouped by equal lower-cased text first. Inside one group every
-    pair is similar, and the losers follow from group aggregates alone. Between
-    two similar groups, each row is compared with the running maximum and the
-    remaining maximum of the other group in ``ord`` order.
+    pair is similar, and all rows but one lose by group aggregates alone. That one
+    is then compared with the first and last row of each confidence in the similar groups.
     """
     keys = [*by, company]
     rows = (
@@ -114,40 +113,28 @@ def similar_losers(df: DataFrame, threshold: float = 0.9, company: str = "compan
         F.when(~F.col("_last_ok"), F.col("_last"))
         .when(F.col("_last_bad").isNull() | (F.col("_first_max") > F.col("_last_bad")), F.col("_first_max"))
     )
-    rows_g = rows.join(g.select(*keys, "low", "gid", survivor.alias("_surv")), [*keys, "low"])
-    self_losers = rows_g.filter(F.col("_surv").isNull() | (F.col("ord") != F.col("_surv"))).select("ord")
+    marked = rows.join(g.select(*keys, "low", "gid", survivor.alias("_surv")), [*keys, "low"])
+    survives = F.coalesce(F.col("ord") == F.col("_surv"), F.lit(False))
+    self_losers = marked.filter(~survives).select("ord")
 
     items = groups.select(*keys, F.col("gid").alias("id"), F.col("gid").alias("ord"), F.col("low").alias("value"))
     pairs = similar_pairs(items, threshold, block=keys, both_directions=True)
-    # Each pair of groups becomes one window partition holding both groups' rows.
-    side_a = rows_g.select(*keys, F.col("gid").alias("id_a"), "ord", "c", "ok")
-    side_b = rows_g.select(*keys, F.col("gid").alias("id_b"), "ord", "c", "ok")
-    edges = pairs.select(*keys, "id_a", "id_b", F.col("similarity").alias("s_ab"), F.col("similarity_ba").alias("s_ba"))
-    ea = edges.join(side_a, [*keys, "id_a"]).withColumn("side", F.lit("a"))
-    eb = edges.join(side_b, [*keys, "id_b"]).withColumn("side", F.lit("b"))
-    u = ea.unionByName(eb)
-    w = Window.partitionBy(*keys, "id_a", "id_b").orderBy("ord")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-
-    def other(side: str, col: Column) -> Column:
-        return F.when(F.col("side") == side, col)
-
-    def loses(me: str, you: str, earlier_ok: Column, later_ok: Column) -> Column:
-        prev_max = F.max(other(you, F.when(F.col("ok"), F.col("c")))).over(before)
-        next_max = F.max(other(you, F.when(F.col("ok"), F.col("c")))).over(after)
-        next_n = F.count(other(you, F.lit(1))).over(after)
-        next_bad = F.max(other(you, F.when(~F.col("ok"), F.lit(1)))).over(after)
-        as_later = earlier_ok & F.col("ok") & (prev_max >= F.col("c"))
-        as_earlier = later_ok & (next_n > 0) & (~F.col("ok") | next_bad.isNotNull() | (next_max > F.col("c")))
-        return (F.col("side") == me) & F.coalesce(as_later | as_earlier, F.lit(False))
-
-    t = threshold
-    cross = u.withColumn(
-        "_lose",
-        loses("a", "b", F.col("s_ba") >= t, F.col("s_ab") >= t) | loses("b", "a", F.col("s_ab") >= t, F.col("s_ba") >= t),
-    )
-    cross_losers = cross.filter("_lose").select("ord")
+    edges = pairs.select("id_a", "id_b", F.col("similarity").alias("s_ab"), F.col("similarity_ba").alias("s_ba"))
+    # Every row but the survivor has lost already, so only survivors are compared with the groups next to theirs.
+    # ``mine_first`` and ``other_first`` tell whether the pair is similar with the survivor's text first, or last.
+    ahead = edges.select(F.col("id_a").alias("gid"), F.col("id_b").alias("other"), (F.col("s_ab") >= threshold).alias("mine_first"),
+                         (F.col("s_ba") >= threshold).alias("other_first"))
+    behind = edges.select(F.col("id_b").alias("gid"), F.col("id_a").alias("other"), (F.col("s_ba") >= threshold).alias("mine_first"),
+                          (F.col("s_ab") >= threshold).alias("other_first"))
+    survivors = marked.filter(survives).select("gid", "ord", "c", "ok")
+    # Of the rows of a group with one confidence, only the first and the last can decide.
+    rivals = marked.groupBy(F.col("gid").alias("other"), F.when(F.col("ok"), F.col("c")).alias("rival_c")).agg(
+        F.min("ord").alias("first"), F.max("ord").alias("last"))
+    met = survivors.join(ahead.unionByName(behind), "gid").join(rivals, "other")
+    as_later = F.col("other_first") & F.col("ok") & (F.col("first") < F.col("ord")) & (F.col("rival_c") >= F.col("c"))
+    as_earlier = F.col("mine_first") & (F.col("last") > F.col("ord")) & (
+        ~F.col("ok") | F.col("rival_c").isNull() | (F.col("rival_c") > F.col("c")))
+    cross_losers = met.filter(F.coalesce(as_later, F.lit(False)) | F.coalesce(as_earlier, F.lit(False))).select("ord")
     return self_losers.unionByName(cross_losers).distinct()
 
 

@@ -1,134 +1,111 @@
 """Similarity self-join over distinct text values.
 
 Finds every pair of items whose matching-blocks ratio (``sim``) reaches a
-threshold without comparing all pairs:
-
-1. Each item is cut into tokens numbered by occurrence (``ab#1``, ``ab#2``):
-   character bigrams for high thresholds, single characters otherwise, so the
-   token overlap of two items is the multiset overlap of their grams.
-2. A pair with ``sim >= t`` has total length ``T`` with ``2 * min(len) / T >= t``
-   and shares at least ``(1.5t - 1) T - 1`` bigrams (every matching block of
-   size ``s`` carries ``s - 1`` common bigrams and there are at most
-   ``T - 2M + 1`` blocks) or at least ``t T / 2`` characters. Each item indexes
-   only the rarest ``n - alpha + 1`` of its tokens, where ``alpha`` is that
-   bound at the shortest feasible partner (prefix filtering), and candidates
-   are the item pairs that share an indexed token in the same block, where
-   the tokens from that one on in both items can still reach the bound of
-   the pair's own total length (positional filtering).
-3. Items too short for a positive bound are paired by length band instead.
-4. Survivors pass a length and an edit-distance bound in the JVM and only
-   then are scored by the Arrow-batched ``sim`` UDF.
+threshold:
+
+1. Items are sorted by block and length and cut into tiles of equal size. Only
+   tiles that share a block, with lengths that can still reach the threshold,
+   are compared; each pair of tiles is one unit of work.
+2. Within two tiles, the characters that every pair has in common are counted by
+   one matrix product: a row for each text, a column for each character and
+   number of occurrences. Matching blocks consist of common characters, so most
+   pairs are ruled out here.
+3. Matching blocks also form a common subsequence. The longest one, found with a
+   few integer operations for each character, rules out nearly all others.
+4. ``sim`` is computed for the pairs that are left.
 
 Every bound is necessary for ``sim >= t`` in either direction, so no pair is
-lost. The output itself can be quadratic when many values are alike; blocking
-keys (for example a company) keep candidate generation local.
+lost. The number of tile pairs grows with the square of the largest block;
+blocking keys (for example a company) keep it small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql import types as T
 
-from tidemark.functions.similarity import sim_udf
+from tidemark.functions.ranking import global_rank
+from tidemark.functions.similarity import sim
+from tidemark.session import shared_dir
 
 _EPS = 1e-9
-
-
-def _gram_size(threshold: float) -> int:
-    return 2 if threshold >= 0.85 else 1
-
-
-def _alpha(length: Column, threshold: float, gram: int) -> Column:
-    """Lower bound on shared tokens of an item of ``length`` with any partner."""
-    t = threshold
-    partner_min = F.ceil(length * F.lit(t / (2.0 - t)) - F.lit(_EPS))
-    total_min = length + partner_min
-    if gram == 2:
-        return F.ceil(total_min * F.lit(1.5 * t - 1.0) - F.lit(1.0) - F.lit(_EPS))
-    return F.ceil(total_min * F.lit(t / 2.0) - F.lit(_EPS))
-
-
-def _required_overlap(total: Column, threshold: float, gram: int) -> Column:
-    """Shared tokens a pair of total length ``total`` needs for ``sim >= threshold``."""
-    if gram == 2:
-        return F.ceil(total * F.lit(1.5 * threshold - 1.0) - F.lit(1.0) - F.lit(_EPS))
-    return F.ceil(total * F.lit(threshold / 2.0) - F.lit(_EPS))
-
-
-def candidate_pairs(
-    items: DataFrame,
-    threshold: float,
-    block: Sequence[str] = (),
-    gram: int | None = None,
-) -> DataFrame:
-    """Candidate pairs ``(id_a, id_b)`` with ``ord_a < ord_b`` in the same block.
-
-    ``items`` has columns ``id`` (unique), ``ord`` (orientation order),
-    ``low`` (the lower-cased text) and the block columns. Every pair with
-    ``sim >= threshold`` in either direction is among the candidates.
-    """
-    gram = gram or _gram_size(threshold)
-    block = list(block)
-    t = threshold
-    base = items.select(*block, "id", "ord", "low", F.length("low").alias("len")).filter(F.col("len") > 0)
-
-    seq = F.when(F.col("len") >= gram, F.sequence(F.lit(1), F.col("len") - gram + 1)).otherwise(F.array().cast("array<int>"))
-    grams = base.select(
-        *block, "id", "len",
-        F.explode(F.transform(seq, lambda i: F.substring(F.col("low"), i, gram))).alias("g"),
-    )
-    numbered = (
-        grams.groupBy(*block, "id", "len", "g").count()
-        .select(*block, "id", "len", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("n"), "g")
-        .select(*block, "id", "len", F.concat(F.col("g"), F.lit("\u0000"), F.col("n").cast("string")).alias("tok"))
-    )
-    freq = numbered.groupBy("tok").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = numbered.join(freq, "tok")
-    w = Window.partitionBy("id").orderBy("freq", "tok")
-    with_alpha = (
-        ranked.withColumn("r", F.row_number().over(w))
-        .withColumn("ntok", F.count(F.lit(1)).over(Window.partitionBy("id")))
-        .withColumn("alpha", _alpha(F.col("len"), t, gram))
-    )
-    prefix = with_alpha.filter((F.col("alpha") >= 1) & (F.col("r") <= F.col("ntok") - F.col("alpha") + 1))
-    # ``left``: tokens from this one on in the item's order, an upper bound on
-    # the overlap still reachable once the pair first meets here.
-    pre = prefix.select(*block, "id", "len", "tok", (F.col("ntok") - F.col("r") + 1).alias("left")) \
-        .join(base.select("id", "ord"), "id")
-
-    def side(x: str) -> DataFrame:
-        return pre.select(*block, "tok", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "ord", "len", "left")])
-
-    total = F.col("len_a") + F.col("len_b")
-    by_token = (
-        side("a").join(side("b"), [*block, "tok"])
-        .filter(F.col("ord_a") < F.col("ord_b"))
-        .filter(F.lit(2.0) * F.least("len_a", "len_b") >= total * F.lit(t - _EPS))
-        .filter(F.least("left_a", "left_b") >= _required_overlap(total, t, gram))
-        .select(*block, "id_a", "id_b")
-    )
-
-    # Items whose bound is not positive may share no token with a partner:
-    # pair them with every item of a feasible length in the same block.
-    short = base.withColumn("alpha", _alpha(F.col("len"), t, gram)).filter(F.col("alpha") < 1)
-    lo = F.ceil(F.col("len") * F.lit(t / (2.0 - t)) - F.lit(_EPS)).cast("int")
-    hi = F.floor(F.col("len") * F.lit((2.0 - t) / t) + F.lit(_EPS)).cast("int")
-    short_band = short.select(*block, F.col("id").alias("sid"), F.col("ord").alias("sord"),
-                              F.explode(F.sequence(F.greatest(lo, F.lit(1)), F.greatest(hi, F.lit(1)))).alias("len"))
-    partners = base.select(*block, F.col("id").alias("pid"), F.col("ord").alias("pord"), "len")
-    by_length = (
-        short_band.join(partners, [*block, "len"])
-        .filter(F.col("sid") != F.col("pid"))
-        .select(
-            *block,
-            F.when(F.col("sord") < F.col("pord"), F.col("sid")).otherwise(F.col("pid")).alias("id_a"),
-            F.when(F.col("sord") < F.col("pord"), F.col("pid")).otherwise(F.col("sid")).alias("id_b"),
-        )
-    )
-    return by_token.unionByName(by_length).distinct()
+_MOST_TASKS = 20_000
+#: Occurrences of a character beyond this many are counted together for the whole text.
+_LEVELS = 32
+
+
+def _character_counts(texts: list[str], classes: int = 256) -> np.ndarray:
+    """How often each character occurs in each text; different characters can share one of the ``classes``."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32) % classes
+    rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    return np.bincount(rows * classes + points, minlength=len(texts) * classes).reshape(len(texts), classes)
+
+
+def _common_characters(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For all pairs of rows, at least the summed minima of their counts."""
+    most = np.minimum(np.minimum(a.max(axis=0), b.max(axis=0)), _LEVELS)
+    columns, level = np.repeat(np.arange(len(most)), most), np.concatenate([np.arange(1, m + 1) for m in most])
+    common = (a[:, columns] >= level).astype(np.float32) @ (b[:, columns] >= level).astype(np.float32).T
+    more_a, more_b = (np.maximum(x - _LEVELS, 0).sum(axis=1) for x in (a, b))
+    return common + np.minimum.outer(more_a, more_b) if more_a.any() and more_b.any() else common
+
+
+def _positions(text: str) -> dict[str, int]:
+    """For each character, the bits of its places."""
+    found: dict[str, int] = {}
+    for i, c in enumerate(text):
+        found[c] = found.get(c, 0) | 1 << i
+    return found
+
+
+def longest_common_subsequence(positions: dict[str, int], length: int, other: str) -> int:
+    """Its length for a text, given by the ``positions`` of its characters, and ``other``."""
+    full = (1 << length) - 1
+    free = full
+    for c in other:
+        taken = free & positions.get(c, 0)
+        free = (free + taken | free - taken) & full
+    return length - free.bit_count()
+
+
+def _tile_pairs(a: list[dict], b: list[dict], same: bool, threshold: float) -> Iterator[tuple[dict, dict]]:
+    """The pairs of two tiles that the bounds leave, in their order."""
+    low_a, low_b = ([x["value"].lower() for x in tile] for tile in (a, b))
+    numbers = {k: i for i, k in enumerate({tuple(x["key"]) for x in a + b})}
+    key_a, key_b = (np.array([numbers[tuple(x["key"])] for x in tile]) for tile in (a, b))
+    total = np.add.outer([len(t) for t in low_a], [len(t) for t in low_b])
+    possible = 2 * _common_characters(_character_counts(low_a), _character_counts(low_b)) >= threshold * total - _EPS
+    possible &= (key_a[:, None] == key_b) & (total > 0)
+    if same:
+        possible = np.triu(possible, 1)
+    last = None
+    for i, j in zip(*(x.tolist() for x in np.nonzero(possible))):
+        if i != last:
+            last, positions = i, _positions(low_a[i])
+        if 2 * longest_common_subsequence(positions, len(low_a[i]), low_b[j]) >= threshold * total[i, j] - _EPS:
+            yield (a[i], b[j]) if a[i]["order"] < b[j]["order"] else (b[j], a[i])
+
+
+def _tiles(items: DataFrame, block: list[str], size: int) -> DataFrame:
+    """``tile, rows`` with the key and length of the first and last of its rows, in the order of block and length."""
+    order = items.schema["ord"].dataType
+    fields = [f"ord.{f}" for f in order.names] if isinstance(order, T.StructType) else ["ord"]
+    rows = items.dropna(subset=[*block, "value"]).select(
+        F.array(*[F.col(c).cast("string") for c in block]).cast("array<string>").alias("key"), "id",
+        F.array(*[F.col(f).cast("long") for f in fields]).alias("order"), "value", F.length(F.lower("value")).alias("size"))
+    shared_dir(items.sparkSession)
+    ranked = global_rank(rows, [F.col("key"), F.col("size"), F.col("id")], "rank")
+    edge = F.struct("key", "size")
+    return ranked.groupBy(F.floor((F.col("rank") - 1) / size).alias("tile")).agg(
+        F.collect_list(F.struct("key", "id", "order", "value")).alias("rows"),
+        F.min_by(edge, "rank").alias("first"), F.max_by(edge, "rank").alias("last")).checkpoint(eager=True)
 
 
 def similar_pairs(
@@ -137,48 +114,50 @@ def similar_pairs(
     block: Sequence[str] = (),
     upper: float | None = None,
     both_directions: bool = False,
-    gram: int | None = None,
+    tile: int = 1024,
 ) -> DataFrame:
     """Pairs of items with ``threshold <= sim(a, b) (< upper)``.
 
-    ``items``: ``id`` (unique), ``ord`` (pairs are oriented so that
-    ``ord_a < ord_b``), ``value`` (the text) and the block columns. The result
+    ``items``: ``id`` (unique), ``ord`` (whole numbers, or a struct of them; pairs
+    are oriented so that ``ord_a < ord_b``), ``value`` (the text) and the block
+    columns; rows with a null value or block are left out. The result
     has the block columns, ``id_a``, ``id_b``, ``value_a``, ``value_b`` and
     ``similarity = sim(value_a, value_b)``. With ``both_directions`` it also has
     ``similarity_ba = sim(value_b, value_a)`` and keeps a pair when either
     direction reaches the threshold.
     """
     block = list(block)
-    t = threshold
-    prepared = items.select(*block, "id", "ord", "value", F.lower("value").alias("low"))
-    cands = candidate_pairs(prepared, t, block, gram)
-    va = prepared.select(F.col("id").alias("id_a"), F.col("value").alias("value_a"), F.col("low").alias("low_a"))
-    vb = prepared.select(F.col("id").alias("id_b"), F.col("value").alias("value_b"), F.col("low").alias("low_b"))
-    total = F.length("low_a") + F.length("low_b")
-    # Edit distance never exceeds the indel distance T - 2M <= (1 - t) T.
-    pruned = (
-        cands.join(va, "id_a").join(vb, "id_b")
-        .filter(F.levenshtein("low_a", "low_b") <= F.floor(total * F.lit(1.0 - t) + F.lit(_EPS)))
-    )
-    scored = pruned.withColumn("similarity", sim_udf(F.col("value_a"), F.col("value_b")))
-    if both_directions:
-        scored = scored.withColumn("similarity_ba", sim_udf(F.col("value_b"), F.col("value_a")))
-        keep = (F.col("similarity") >= t) | (F.col("similarity_ba") >= t)
-    else:
-        keep = F.col("similarity") >= t
-    if upper is not None:
-        keep = keep & (F.col("similarity") < upper)
-    cols = [*block, "id_a", "id_b", "value_a", "value_b", "similarity"]
-    if both_directions:
-        cols.append("similarity_ba")
-    return scored.filter(keep).select(*cols)
+    tiles = _tiles(items, block, tile)
+    longest = F.col("last.size") * F.lit((2.0 - threshold) / threshold) + F.lit(_EPS)
+    first, second = tiles.select(F.col("tile").alias("a"), "last"), tiles.select(F.col("tile").alias("b"), "first")
+    later = first.join(second, F.col("last.key") == F.col("first.key")).where((F.col("a") < F.col("b")) & (F.col("first.size") <= longest))
+    pairs = later.select("a", "b").unionByName(tiles.select(F.col("tile").alias("a"), F.col("tile").alias("b"))).checkpoint(eager=True)
+    sides = [tiles.select(F.col("tile").alias(x), F.col("rows").alias(f"rows_{x}")) for x in "ab"]
+    work = pairs.join(sides[0], "a").join(sides[1], "b").repartition(min(max(pairs.count(), 1), _MOST_TASKS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, rows_a, rows_b in zip(*(batch.column(c) for c in ("a", "b", "rows_a", "rows_b"))):
+                found = []
+                for x, y in _tile_pairs(rows_a.as_py(), rows_b.as_py(), a == b, threshold):
+                    forth = sim(x["value"], y["value"])
+                    back = sim(y["value"], x["value"]) if both_directions else None
+                    if max(forth, back or 0.0) >= threshold and (upper is None or forth < upper):
+                        found.append((x["key"], x["id"], y["id"], x["value"], y["value"], forth, back))
+                columns = list(zip(*found)) or [()] * len(types)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
+
+    types = {"key": pa.list_(pa.string()), "id_a": pa.int64(), "id_b": pa.int64(), "value_a": pa.string(), "value_b": pa.string(),
+             "similarity": pa.float64(), "similarity_ba": pa.float64()}
+    found = work.select("a", "b", "rows_a", "rows_b").mapInArrow(
+        run, "key array<string>, id_a long, id_b long, value_a string, value_b string, similarity double, similarity_ba double")
+    keys = [F.col("key")[i].cast(items.schema[c].dataType).alias(c) for i, c in enumerate(block)]
+    return found.select(*keys, *[c for c in types if c != "key" and (both_directions or c != "similarity_ba")])
 
 
 def brute_force_pairs(values: list[str], threshold: float, upper: float | None = None) -> set[tuple[int, int]]:
     """All index pairs ``i < j`` with ``threshold <= sim(values[i], values[j]) (< upper)``;
     a plain-Python version for tests and small inputs."""
-    from tidemark.functions.similarity import sim
-
     out = set()
     for i in range(len(values)):
         for j in range(i + 1, len(values)):
@@ -188,4 +167,8 @@ def brute_force_pairs(values: list[str], threshold: float, upper: float | None =
     return out
 
 
-__all__ = ["candidate_pairs", "similar_pairs", "brute_force_pairs"]
+# Tasks carry these functions with them, so executors need numpy and pyarrow but not this package.
+for _name in (__name__, sim.__module__):
+    cloudpickle.register_pickle_by_value(sys.modules[_name])
+
+__all__ = ["similar_pairs", "brute_force_pairs"]

@@ -368,7 +368,8 @@ def _value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def _variants(counts: DataFrame, value: Column, low: float) -> DataFrame:
-    items = counts.select(
+    shared_dir(counts.sparkSession)
+    items = counts.checkpoint(eager=True).select(
         F.col("first").alias("id"),
         F.struct((-F.col("freq")).alias("f"), F.col("first").alias("o")).alias("ord"),
         value.alias("value"), "raw", "freq",

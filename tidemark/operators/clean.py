@@ -88,11 +88,12 @@ def similar_losers(df: DataFrame, threshold: float = 0.9, company: str = "compan
     is then compared with the first and last row of each confidence in the similar groups.
     """
     keys = [*by, company]
+    shared_dir(df.sparkSession)
     rows = (
         df.filter(F.col(company).isNotNull() & F.col(text).isNotNull())
         .select(*keys, "ord", F.lower(F.col(text)).alias("low"), F.col(conf).cast("double").alias("c"))
         .withColumn("ok", _valid_conf(F.col("c")))
-    )
+    ).checkpoint(eager=True)
     groups = rows.groupBy(*keys, "low").agg(
         F.min("ord").alias("gid"),
         F.max("ord").alias("_last"),
@@ -201,15 +202,14 @@ def location_clusters(df: DataFrame, column: str = "location", threshold: float
     its most frequent member, the earliest on ties.
     """
     by = list(by)
+    shared_dir(df.sparkSession)
     values = (
         df.filter(F.col(column).isNotNull())
         .groupBy(*by, F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("freq"), F.min("ord").alias("first"))
-    )
+    ).checkpoint(eager=True)
     items = values.select(*by, F.col("first").alias("id"), F.col("first").alias("ord"), "value")
     edges = similar_pairs(items, threshold, block=by).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")) \
         .checkpoint(eager=True)
-    spark = df.sparkSession
-    shared_dir(spark)
     status = values.select(F.col("first").alias("id"), F.lit(0).alias("st"))  # 0 undecided, 1 leader, 2 member
     status = status.checkpoint(eager=True)
     while not status.filter(F.col("st") == 0).isEmpty():  # every round settles the earliest undecided value

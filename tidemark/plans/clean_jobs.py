@@ -132,13 +132,18 @@ def cleaning_stats(spark: SparkSession, folder: str) -> DataFrame:
     return clean.cleaning_stats(raw, clean.clean_events_audited(raw))
 
 
+def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned events, computed once for all that is asked of them."""
+    return clean.clean_events(_events(spark, folder)).checkpoint(eager=True)
+
+
 def cleaning_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.cleaning_effectiveness(clean.clean_events(_events(spark, folder)))
+    return clean.cleaning_effectiveness(_cleaned(spark, folder))
 
 
 def residual_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.residual_variants(clean.clean_events(_events(spark, folder)))
+    return clean.residual_variants(_cleaned(spark, folder))
 
 
 def business_rules(spark: SparkSession, folder: str) -> DataFrame:
-    return assess.business_rules(clean.clean_events(_events(spark, folder)))
+    return assess.business_rules(_cleaned(spark, folder))

@@ -67,12 +67,12 @@ def profile_structure(df: DataFrame) -> DataFrame:
         "column", "type", "kind", "rows", "bytes")
 
 
-def _as_value_text(df: DataFrame, name: str) -> Column:
+def as_value_text(df: DataFrame, name: str) -> Column:
     """A column's value as comparable text: NaN becomes null, lists become JSON."""
     dt = df.schema[name].dataType
     c = F.col(name)
     if isinstance(dt, (T.DoubleType, T.FloatType)):
-        c = nan_to_null(c)
+        c = nan_to_null(c) + F.lit(0.0)  # so that -0.0 is 0.0
     if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(c)
     return c.cast("string")
@@ -81,7 +81,7 @@ def _as_value_text(df: DataFrame, name: str) -> Column:
 def unpivot_values(df: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """``(column, value)`` rows, one per cell, with values as text (NaN is null)."""
     columns = list(columns or df.columns)
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), _as_value_text(df, c).alias("value")) for c in columns])
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), as_value_text(df, c).alias("value")) for c in columns])
     return df.select(*keep, F.inline(cells))
 
 
@@ -154,11 +154,11 @@ def profile_numeric(df: DataFrame) -> DataFrame:
         F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"), "mean", "stddev")
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.02, accuracy: int = 10000,
+def approx_column_profile(df: DataFrame, rsd: float = 0.01, accuracy: int = 10000,
                           quantile_column: str = "confidence") -> DataFrame:
     """Approximate distinct counts per column (HyperLogLog++) and approximate
     quartiles of one numeric column, in a single pass with no shuffle of rows."""
-    aggs = [F.approx_count_distinct(_as_value_text(df, c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)]
+    aggs = [F.approx_count_distinct(as_value_text(df, c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)]
     qc = nan_to_null(F.col(quantile_column)).cast("double")
     aggs.append(F.percentile_approx(qc, [0.25, 0.5, 0.75], accuracy).alias("_q"))
     one = df.agg(*aggs)

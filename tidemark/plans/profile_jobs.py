@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import profile
+from tidemark.operators import file_profiles, profile
+from tidemark.session import output_dir
+from tidemark.sources.sinks import new_run_id
 from tidemark.sources.tables import read_table
 
 
@@ -62,3 +64,9 @@ def quality_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def example_records(spark: SparkSession, folder: str) -> DataFrame:
     return profile.example_records(_events(spark, folder))
+
+
+def profile_by_file(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Column profiles of each source file and of all files; files that ``store`` already holds are not read again."""
+    store = store or f"{output_dir(spark)}/file_profiles-{new_run_id()}"
+    return file_profiles.profile_by_file(spark, _events(spark, folder), store)

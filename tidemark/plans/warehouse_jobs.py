@@ -20,6 +20,7 @@ from tidemark.operators import assess, warehouse
 from tidemark.plans import clean_jobs
 from tidemark.session import output_dir
 from tidemark.sources import load_files
+from tidemark.sources.buckets import BucketedTable
 from tidemark.sources.sinks import new_run_id, read_run_partition, write_run_partition
 from tidemark.sources.tables import read_table
 
@@ -167,15 +168,16 @@ def verify_load(spark: SparkSession, cleaned: DataFrame, loaded_events: DataFram
 def upsert_events(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The events table after merging the load files' events by event id; main columns only.
 
-    The merged table is written as a new version under the run id and read
-    back; rerunning with the same batch writes the same version.
+    The table is kept in buckets of its ids, and the merge writes only those that the batch touches.
     """
+    known = read_table(spark, folder, "dw_events").withColumnRenamed("run_id", "load_run_id")
+    table = BucketedTable(spark, f"{_warehouse_dir(spark)}/events_merged-{new_run_id()}", "event_id")
+    table.merge(known, lambda held, rows: rows)
     facts = load_files.fact_from_envelopes(read_table(spark, folder, "load_files"))
     batch = warehouse.first_per_event(facts, ENVELOPE_ORDER)
-    merged = warehouse.upsert_events(read_table(spark, folder, "dw_events").withColumnRenamed("run_id", "load_run_id"), batch, as_of)
-    run_id = new_run_id()
-    path = write_run_partition(merged, f"{_warehouse_dir(spark)}/events_merged", run_id)
-    return read_run_partition(spark, path, run_id, merged.schema).select(
+    table.merge(batch, lambda held, rows: warehouse.upsert_events(known.where("false") if held is None else held, rows, as_of))
+    merged = table.read()
+    return (known if merged is None else merged).select(
         "event_id", "summary", "category", "confidence", "found_at", "created_at", "updated_at")
 
 

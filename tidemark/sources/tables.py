@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,3 +18,13 @@ def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
         return True
     except Exception:
         return False
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table that jobs keep at ``path``; None before the first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

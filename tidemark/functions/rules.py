@@ -26,6 +26,15 @@ STANDARD_CATEGORIES = [
     "is_developing",
 ]
 
+# How much an event of a category matters to the business, for the categories that are rated.
+CATEGORY_IMPACT = [
+    ("receives_award", "medium"),
+    ("launches", "high"),
+    ("hires", "medium"),
+    ("receives_financing", "high"),
+    ("is_developing", "medium"),
+]
+
 # Synonyms that map straight to a standard category.
 CATEGORY_SYNONYMS = {
     "receives_award": ["awarded", "wins_award", "honored"],

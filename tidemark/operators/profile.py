@@ -306,3 +306,18 @@ def example_records(df: DataFrame) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("r")) for k, _ in conds])
     return one.select(F.inline(entries)).filter(F.col("r").isNotNull()).select(
         "kind", "r.ord", "r.event_id", "r.summary_cut", "r.category", "r.confidence", "r.company_name")
+
+
+def event_breakdown(df: DataFrame) -> DataFrame:
+    """Events, companies and mean confidence at every level of category, location and month of the found time.
+
+    ``by_category``, ``by_location`` and ``by_month`` say which columns a row is for;
+    the others are null in it, and so is a missing value, which forms a group of its own.
+    An empty table has no rows. All levels come from one pass over the table.
+    """
+    levels = ["category", "location", "month"]
+    rows = df.select("category", "location", F.trunc(utc_date(parse_event_time("found_at")), "month").alias("month"), "company_id",
+                     nan_to_null("confidence").alias("confidence"))
+    return rows.cube(*levels).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in levels], F.count("*").alias("events"), F.count_distinct("company_id").alias("companies"),
+        F.avg("confidence").alias("mean_confidence")).select(*[f"by_{c}" for c in levels], *levels, "events", "companies", "mean_confidence").where("events > 0")

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import assess, clean
+from tidemark.operators import assess, clean, learn
 from tidemark.session import output_dir
 from tidemark.sources.sinks import new_run_id, read_run_partition, write_cleaned, write_results
 from tidemark.sources.tables import read_table
@@ -82,6 +82,11 @@ def infer_categories(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("ord", "category", F.col("audit_category_inferred").alias("filled"))
 
 
+def learned_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories learned from the summaries, for events without one and for a test."""
+    return learn.learned_categories(_events(spark, folder))
+
+
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Missing confidence filled with the median of deduplicated, repaired values."""
     df = clean.dedup_composite(clean.dedup_similar(clean.dedup_by_key(_events(spark, folder))))

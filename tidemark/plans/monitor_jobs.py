@@ -10,17 +10,21 @@ are recorded (``warehouse_jobs.history_dir``); its runs then count as well.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import monitor
+from tidemark.operators import coverage, monitor
 from tidemark.plans import warehouse_jobs
+from tidemark.session import output_dir
+from tidemark.sources import catalog
 from tidemark.sources.sinks import new_run_id
 from tidemark.sources.tables import read_table, table_exists
 
 WAREHOUSE_TABLES = ["dw_events", "dw_companies", "dw_event_companies", "dw_assessments", "dw_cleaning_ops",
                     "news_articles", "event_articles"]
+CATALOG_TABLES = ["dw_events", "dw_companies", "dw_event_companies", "dw_assessments", "dw_quality_metrics", "dw_cleaning_ops"]
 
 
 def _joined(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,3 +163,19 @@ def integrity_summary(spark: SparkSession, folder: str) -> DataFrame:
     for name, df in sizes:
         out = out.unionByName(df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     return out
+
+
+def assessment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """For each event, the assessments before and after its arrival."""
+    return coverage.assessment_coverage(read_table(spark, folder, "event_records"), read_table(spark, folder, "dw_assessments"))
+
+
+def warehouse_catalog(spark: SparkSession, folder: str, place: str | None = None) -> DataFrame:
+    """Store the warehouse as a catalogue, open it in a new session, and count the rows of each object there."""
+    place = place or f"{output_dir(spark)}/catalog-{new_run_id()}"
+    tables = {t: read_table(spark, folder, t) for t in CATALOG_TABLES}
+    catalog.create_catalog(spark, place, tables | {"standard_categories": catalog.category_lookup(spark)})
+    later = spark.newSession()
+    kinds = catalog.open_catalog(later, place)
+    return reduce(DataFrame.unionByName, [
+        later.table(name).agg(F.count("*").alias("rows")).select(F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows") for name, kind in kinds.items()])

@@ -70,3 +70,8 @@ def profile_by_file(spark: SparkSession, folder: str, store: str | None = None)
     """Column profiles of each source file and of all files; files that ``store`` already holds are not read again."""
     store = store or f"{output_dir(spark)}/file_profiles-{new_run_id()}"
     return file_profiles.profile_by_file(spark, _events(spark, folder), store)
+
+
+def event_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Event figures at every level of category, location and month."""
+    return profile.event_breakdown(_events(spark, folder))

@@ -79,7 +79,7 @@ def _load(spark: SparkSession, targets: list[tuple[str, DataFrame, list[str]]],
     for name, checked, keys in targets:
         checked = checked.checkpoint(eager=True)
         rows = checked.filter("accepted").drop("accepted", "reasons")
-        warehouse.append_new(spark, rows, f"{wh}/{name}", keys)
+        warehouse.append_new(spark, warehouse.as_stored(rows, name), f"{wh}/{name}", keys)
         write_run_partition(checked.filter(~F.col("accepted")).select(
             F.lit(name).alias("target"), F.to_json(F.struct(*[c for c in checked.columns if c != "reasons"]))
             .alias("row"), "reasons"), f"{wh}/rejected/{name}", run_id)
@@ -105,7 +105,7 @@ def load_warehouse_from_files(spark: SparkSession, folder: str, as_of: datetime
     write_run_partition(load_files.unparsable_files(files), f"{_warehouse_dir(spark)}/quarantine_files", run_id)
     companies = _accept_unless(load_files.companies_from_envelopes(files), [])
     articles = _accept_unless(load_files.articles_from_envelopes(files), [])
-    events = _checked_envelope_facts(spark, folder).checkpoint(eager=True)
+    events = warehouse.reject_large_amounts(_checked_envelope_facts(spark, folder)).checkpoint(eager=True)
     ok_events = events.filter("accepted").select(F.col("event_id").alias("_ok")).distinct()
     bridges = load_files.event_bridges(files).join(ok_events, F.col("event_id") == F.col("_ok"), "left")
     def bridge_rows(kind: str, other: str, extra: list[str]) -> DataFrame:
@@ -132,14 +132,15 @@ def load_warehouse_from_flat(spark: SparkSession, folder: str, as_of: datetime =
 def load_flat(spark: SparkSession, cleaned: DataFrame, loaded_events: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
     """Load cleaned flat rows; ``loaded_events`` holds the ids already in the warehouse."""
     run_id = new_run_id()
-    facts = warehouse.fact_from_flat(cleaned, keep=["ord"])
-    events = warehouse.check_constraints(facts, loaded_events, ["ord"]).checkpoint(eager=True)
+    facts = warehouse.fact_from_flat(cleaned, keep=["ord", "amount_normalized"])
+    checked = warehouse.check_constraints(facts, loaded_events, ["ord"])
+    events = warehouse.reject_large_amounts(checked, "amount_normalized").checkpoint(eager=True)
     companies = _accept_unless(warehouse.companies_from_flat(cleaned), [])
     ok_events = events.filter("accepted").select(F.col("event_id").alias("_ok")).distinct()
     bridge = warehouse.bridge_from_flat(cleaned).join(ok_events, F.col("event_id") == F.col("_ok"), "left")
     bridge = _accept_unless(bridge, [("event_rejected", F.col("_ok").isNull())]).drop("_ok")
     return _load(spark, [
-        ("events", events.drop("ord"), ["event_id"]),
+        ("events", events.drop("ord", "amount_normalized"), ["event_id"]),
         ("companies", companies, ["company_id"]),
         ("event_companies", bridge, ["event_id", "company_id"]),
     ], run_id)

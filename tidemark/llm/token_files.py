@@ -7,41 +7,39 @@ documents, or the narrow columns of all, without reading the rest.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from tidemark.llm.pair_bpe import vocabulary_path
+from tidemark.llm.pair_bpe import byte_characters, vocabulary_path
 from tidemark.llm.storage import scratch_path
 from tidemark.llm.text_arrays import slices, text_buffers
 from tidemark.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-CACHED_PIECES = 500_000
 SCHEMA = "doc_id long, file_no int, start_in_file long, n_tokens long, ids array<int>"
 
-_SPACE_RUN = re.compile(r" \s|\s ")
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-# A Latin word and the marks after it (but no apostrophe) are always different tokens.
-_MARKED_WORD = re.compile(r"([A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u024F]+)([!-&(-/:-@\[-`{-~]+)")
+# How byte-level vocabularies cut text before they look for pairs to merge.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class CachedEncoder:
-    """A byte-level vocabulary that remembers the pieces of text between single spaces.
+class ByteEncoder:
+    """Encodes with a byte-level vocabulary file.
 
-    A space between two other characters always begins a token, so pieces can be
-    encoded apart. Longer runs of white space stay within a piece.
+    Where tokens are numbered in the order of their merges, the numbers alone say what
+    to merge, and texts without added tokens take the faster of two libraries.
     """
 
     def __init__(self, path: str):
@@ -49,42 +47,32 @@ class CachedEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.marks: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], before: str, pieces: set[str]) -> None:
-        pieces = list(pieces)
-        for k in range(0, len(pieces), 10_000):
-            part = pieces[k:k + 10_000]
-            found = self.tokenizer.encode_batch_fast([before + p for p in part], add_special_tokens=False)
-            known.update(zip(part, [np.array(e.ids, "<u4").tobytes() for e in found]))
-
-    def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        """The ids of each text and ``end``, as little-endian unsigned 32-bit integers."""
-        split = [_SINGLE_SPACE.split(t) if _SPACE_RUN.search(t) else t.split(" ") if t.strip() else [t] for t in texts]
-        later = set().union(*(p[1:] for p in split))
-        new = later - self.known.keys()
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-            self.marks.clear()
-            new = later
-        marked = {p: m.groups() for p in new if (m := _MARKED_WORD.fullmatch(p))}
-        self._learn(self.known, " ", (new - marked.keys()) | ({w for w, _ in marked.values()} - self.known.keys()))
-        self._learn(self.marks, "", {m for _, m in marked.values()} - self.marks.keys())
-        self.known.update((p, self.known[w] + self.marks[m]) for p, (w, m) in marked.items())
-        first = self.tokenizer.encode_batch_fast([p[0] for p in split], add_special_tokens=False)
-        known = self.known.__getitem__
-        return [np.array(e.ids, "<u4").tobytes() + b"".join(map(known, p[1:])) + end for e, p in zip(first, split)]
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        self.added = [t["content"] for t in spec["added_tokens"]]
+        merged = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
+        self.by_number = None
+        if merged == sorted(merged):
+            value = {c: b for b, c in enumerate(byte_characters())}
+            ranks = {bytes(value[c] for c in t): i for t, i in vocab.items() if t not in self.added}
+            self.by_number = tiktoken.Encoding("byte-level", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a whole text."""
+        if self.by_number is None or any(t in text for t in self.added):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.by_number.encode_ordinary(text)
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> CachedEncoder:
-    return CachedEncoder(path)
+def _encoder(path: str) -> ByteEncoder:
+    return ByteEncoder(path)
 
 
-def _id_lists(ids: list[bytes]) -> pa.Array:
-    ends = np.cumsum([0, *(len(b) // 4 for b in ids)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
 
 def write_token_files(docs: DataFrame, target: str, path: str | None = None, end_id: int = END_ID,
@@ -95,7 +83,7 @@ def write_token_files(docs: DataFrame, target: str, path: str | None = None, end
     dictionary-encoded where few differ, else bit-packed as differences. Rows
     without a doc_id come first.
     """
-    path, end = vocabulary_path(path, VOCABULARY), end_id.to_bytes(4, "little")
+    path = vocabulary_path(path, VOCABULARY)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_no, start = TaskContext.get().partitionId(), 0
@@ -103,8 +91,9 @@ def write_token_files(docs: DataFrame, target: str, path: str | None = None, end
             _, offsets = text_buffers(batch.column("text"))
             for rows in slices(offsets, 1 << 22):
                 part = batch.slice(rows.start, rows.stop - rows.start)
-                ids = _encoder(path).encode(part.column("text").fill_null("").to_pylist(), end)
-                sizes = np.array([len(b) // 4 for b in ids], np.int64)
+                encode = _encoder(path).encode
+                ids = [np.array([*encode(t), end_id], np.int32) for t in part.column("text").fill_null("").to_pylist()]
+                sizes = np.array(list(map(len, ids)), np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
                 yield pa.RecordBatch.from_arrays([

@@ -11,6 +11,7 @@ import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,7 +35,7 @@ _ENCODED = re.compile(r"(?:(?<=\\n)|(?<![A-Za-z0-9+/_-])(?!(?<=\\)n))[A-Za-z0-9+
 _NEXT_LINE = re.compile(_BREAK + r"[\x20\t]*([A-Za-z0-9+/_-]++={0,2})")
 _PEM_HEADER = re.compile(r"(?:Proc-Type|DEK-Info):[\x20\t]*\S+|^[\x20\t]*[A-Za-z][A-Za-z0-9-]*+:.*$", re.MULTILINE)
 _PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{1,40})-----")
+_ARMOUR = re.compile(r"-----(BEGIN|END) ([A-Z0-9 ]{1,40})-----")
 
 
 def form_spans(text: str) -> list[Span]:
@@ -86,8 +87,8 @@ def key_kind(data: bytes) -> str | None:
         return "private_key"
     if tags == [0x02] * 6 and parts[0][1] == b"\0" and len(parts[1][1]) >= 64:
         return "private_key"
-    if tags == [0x30, 0x03] and algorithm[:1] == [0x06] or tags == [0x02, 0x02] and len(parts[0][1]) >= 64:
-        return "public_key"
+    if tags == [0x30, 0x03] and algorithm[:1] == [0x06] or tags == [0x02, 0x02] and len(parts[0][1]) >= 64 and len(parts[1][1]) <= 8:
+        return "public_key"  # a modulus and a small exponent; a signature has two large numbers
     return None
 
 
@@ -120,15 +121,22 @@ def _armoured_kind(label: str, body: str) -> str | None:
 
 
 def _armoured_spans(text: str) -> list[Span]:
+    lines = list(_ARMOUR.finditer(text)) if "-----BEGIN " in text else []
+    ends: dict[str, list[re.Match]] = {}
+    for line in reversed(lines):
+        if line[1] == "END":
+            ends.setdefault(line[2], []).append(line)
     found, at = [], 0
-    while m := _ARMOUR.search(text, at):
-        end = text.find(f"-----END {m[1]}-----", m.end())
-        if end < 0:
-            at = m.end()
+    for line in lines:
+        if line[1] == "END" or line.start() < at:
             continue
-        at = end + len(m[1]) + 14
-        if kind := _armoured_kind(m[1], text[m.end():end]):
-            found.append((kind, m.start(), at))
+        later = ends.get(line[2], [])
+        while later and later[-1].start() < line.end():
+            later.pop()
+        if later:
+            at = later[-1].end()
+            if kind := _armoured_kind(line[2], text[line.end():later[-1].start()]):
+                found.append((kind, line.start(), at))
     return found
 
 
@@ -165,7 +173,8 @@ def confirmed_spans(text: str, hex_runs: list[Span]) -> list[Span]:
     found = [("signed_token", m.start(), m.end()) for m in _SIGNED.finditer(text) if _is_signed_token(m[0])]
     armoured = _armoured_spans(text)
     found += armoured
-    inside = lambda s: any(a <= s < b for _, a, b in armoured)
+    starts = [a for _, a, _ in armoured]
+    inside = lambda s: bool(k := bisect_right(starts, s)) and s < armoured[k - 1][2]
     found += [s for s in _encoded_spans(text) if not inside(s[1])]
     for s, e in {(s, e) for _, s, e in hex_runs} | {m.span() for m in _ANY_HEX.finditer(text)}:
         if (e - s) % 2 == 0 and not inside(s) and (kind := _content_kind(bytes.fromhex(text[s:e]))):

@@ -40,3 +40,23 @@ def test_blocks_keep_pairs_apart(spark):
 
 def test_ratio_is_not_symmetric():
     assert sim("tide", "diet") == 0.25 and sim("diet", "tide") == 0.5
+
+
+def test_only_pairs_with_a_new_item_and_any_tile_size(spark):
+    values = _words(random.Random(11), 60)
+    rows = [(i, i, f"k{i % 3}", v, i % 4 == 0) for i, v in enumerate(values)]
+    items = spark.createDataFrame(rows, "id long, ord long, k string, value string, fresh boolean")
+    every = brute_force_pairs(values, 0.8)
+    for tile in (7, 1000):
+        got = {(r["id_a"], r["id_b"]) for r in similar_pairs(items, 0.8, new="fresh", tile=tile).collect()}
+        assert got == {(i, j) for i, j in every if i % 4 == 0 or j % 4 == 0}
+        got = {(r["id_a"], r["id_b"]) for r in similar_pairs(items, 0.8, block=["k"], tile=tile).collect()}
+        assert got == {(i, j) for i, j in every if i % 3 == j % 3}
+
+
+def test_long_and_unusual_texts(spark):
+    # Made-up text: over 200 characters, where frequent ones start no block, and characters that change when lower-cased.
+    long = " ".join(f"word{i} of the text" for i in range(40))
+    values = [long, long.replace("word7", "sword7"), long[:400], "İstanbul Σας", "i̇stanbul σας", "İstanbul Σα", "中文中文", "中文中", "a" * 300, "a" * 290 + "b" * 10]
+    items = spark.createDataFrame([(i, i, v) for i, v in enumerate(values)], "id long, ord long, value string")
+    assert {(r["id_a"], r["id_b"]) for r in similar_pairs(items, 0.7).collect()} == brute_force_pairs(values, 0.7)

@@ -553,7 +553,7 @@ def _validity_rules(df: DataFrame) -> dict[str, tuple[Column, Column]]:
 
 
 # Per column whose spellings are compared: the least similarity of a variant pair, what a pair costs, and the text compared.
-_SPELLINGS = {
+SPELLINGS = {
     "category": (0.7, 5.0, lambda c: c),
     "location": (0.8, 3.0, lambda c: c),
     "company_name": (0.85, 2.0, strip_legal_suffixes),
@@ -578,22 +578,22 @@ def scored_groups(df: DataFrame, within: Sequence[str] = (), as_of: datetime | N
     keyed = df.withColumn("_group", group)
 
     # Repeated values, and spellings with their frequencies.
-    compared = [c for c in ("event_id", "summary", *_SPELLINGS) if c in df.columns]
+    compared = [c for c in ("event_id", "summary", *SPELLINGS) if c in df.columns]
     value = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in compared]))
-    spelled = F.col("field").isin(list(_SPELLINGS))
+    spelled = F.col("field").isin(list(SPELLINGS))
     counts = (keyed.select("_group", "ord", value.alias("v")).where("v.value IS NOT NULL")
               .groupBy("_group", "v.field", "v.value").agg(F.count("*").alias("n"), F.min("ord").alias("first"))
               .where(spelled | (F.col("n") > 1))
               .select("_group", "field", F.when(spelled, F.col("value")).alias("value"), "n", "first").checkpoint(eager=True))
     found = [counts.where(~spelled).groupBy("_group", "field").agg(F.sum("n").alias("found"))]
-    for c, (least, _, text) in _SPELLINGS.items():
+    for c, (least, _, text) in SPELLINGS.items():
         items = counts.where(F.col("field") == c).select(
             "_group", F.col("first").alias("id"), F.struct((-F.col("n")).alias("f"), F.col("first").alias("o")).alias("ord"),
             text(F.col("value")).alias("value"))
         pairs = similar_pairs(items, least, block=["_group"], upper=1.0)
         found.append(pairs.groupBy("_group").agg(F.count("*").alias("found")).select("_group", F.lit(c).alias("field"), "found"))
     across = reduce(DataFrame.unionByName, found).groupBy("_group").agg(
-        *[F.sum(F.when(F.col("field") == c, F.col("found"))).alias(f"_found_{c}") for c in ("event_id", "summary", *_SPELLINGS)])
+        *[F.sum(F.when(F.col("field") == c, F.col("found"))).alias(f"_found_{c}") for c in ("event_id", "summary", *SPELLINGS)])
 
     tiers = [[f for f in fields if f in df.columns] for fields in (rules.CRITICAL_FIELDS, rules.OPTIONAL_FIELDS)]
     valid = _validity_rules(df)
@@ -616,7 +616,7 @@ def scored_groups(df: DataFrame, within: Sequence[str] = (), as_of: datetime | N
     critical, optional = [F.coalesce(_mean([share(f"_present_{f}", rows) for f in t]), F.lit(0.0)) for t in tiers]
     repeated = F.coalesce(F.try_divide(F.greatest(times("event_id"), times("summary")) * F.lit(100.0), rows), F.lit(0.0))
     validity = round_half(_mean([F.coalesce(pct(F.col(f"_valid_{c}"), F.col(f"_checked_{c}")), F.lit(0.0)) for c in valid]), 2)
-    areas = [F.greatest(F.lit(0.0), F.lit(100.0) - times(c) * cost) for c, (_, cost, _) in _SPELLINGS.items() if c in df.columns]
+    areas = [F.greatest(F.lit(0.0), F.lit(100.0) - times(c) * cost) for c, (_, cost, _) in SPELLINGS.items() if c in df.columns]
     consistency = round_half(_mean(areas + ([_amount_format_score()] if "amount" in df.columns else [])), 2)
     fresh, quick = pct(F.col("_fresh"), F.col("_aged")), share("_quick", F.col("_lagged"))
     timeliness = round_half(F.coalesce((fresh + quick) / 2, fresh, quick, F.lit(50.0)), 2)

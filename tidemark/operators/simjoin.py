@@ -5,7 +5,8 @@ threshold:
 
 1. Items are sorted by block and length and cut into tiles of equal size. Only
    tiles that share a block, with lengths that can still reach the threshold,
-   are compared; each pair of tiles is one unit of work.
+   are compared; each pair of tiles is one unit of work. Where most items were
+   compared before, tiles without a new one are not compared with each other.
 2. Within two tiles, the characters that every pair has in common are counted by
    one matrix product: a row for each text, a column for each character and
    number of occurrences. Matching blocks consist of common characters, so most
@@ -82,7 +83,8 @@ def _tile_pairs(a: list[dict], b: list[dict], same: bool, threshold: float) -> I
     key_a, key_b = (np.array([numbers[tuple(x["key"])] for x in tile]) for tile in (a, b))
     total = np.add.outer([len(t) for t in low_a], [len(t) for t in low_b])
     possible = 2 * _common_characters(_character_counts(low_a), _character_counts(low_b)) >= threshold * total - _EPS
-    possible &= (key_a[:, None] == key_b) & (total > 0)
+    new_a, new_b = (np.array([x["new"] for x in tile]) for tile in (a, b))
+    possible &= (key_a[:, None] == key_b) & (new_a[:, None] | new_b) & (total > 0)
     if same:
         possible = np.triu(possible, 1)
     last = None
@@ -93,19 +95,29 @@ def _tile_pairs(a: list[dict], b: list[dict], same: bool, threshold: float) -> I
             yield (a[i], b[j]) if a[i]["order"] < b[j]["order"] else (b[j], a[i])
 
 
-def _tiles(items: DataFrame, block: list[str], size: int) -> DataFrame:
-    """``tile, rows`` with the key and length of the first and last of its rows, in the order of block and length."""
+def _tiles(items: DataFrame, block: list[str], new: str | None, size: int) -> DataFrame:
+    """``tile, rows, blocks``: tiles of neighbours by block and length, the new items apart, and the lengths in each of their blocks."""
     order = items.schema["ord"].dataType
     fields = [f"ord.{f}" for f in order.names] if isinstance(order, T.StructType) else ["ord"]
     rows = items.dropna(subset=[*block, "value"]).select(
         F.array(*[F.col(c).cast("string") for c in block]).cast("array<string>").alias("key"), "id",
-        F.array(*[F.col(f).cast("long") for f in fields]).alias("order"), "value", F.length(F.lower("value")).alias("size"))
+        F.array(*[F.col(f).cast("long") for f in fields]).alias("order"), "value", (F.lit(True) if new is None else F.col(new)).alias("new"),
+        F.length(F.lower("value")).alias("size"))
     shared_dir(items.sparkSession)
-    ranked = global_rank(rows, [F.col("key"), F.col("size"), F.col("id")], "rank")
-    edge = F.struct("key", "size")
+    ranked = global_rank(rows, [F.col("new"), F.col("key"), F.col("size"), F.col("id")], "rank")
     return ranked.groupBy(F.floor((F.col("rank") - 1) / size).alias("tile")).agg(
-        F.collect_list(F.struct("key", "id", "order", "value")).alias("rows"),
-        F.min_by(edge, "rank").alias("first"), F.max_by(edge, "rank").alias("last")).checkpoint(eager=True)
+        F.collect_list(F.struct("key", "id", "order", "value", "new", "size")).alias("rows")).checkpoint(eager=True)
+
+
+def _compared_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
+    """``a, b`` with ``a <= b``: the tiles that can hold a similar pair with a new item."""
+    blocks = tiles.select("tile", F.inline("rows")).groupBy("tile", "key").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"), F.max("new").alias("new"))
+    side = lambda x: blocks.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("tile", "least", "most", "new")])
+    reach = lambda x: F.col(f"most_{x}") * F.lit((2.0 - threshold) / threshold) + F.lit(_EPS)
+    return side("a").join(side("b"), "key").where(
+        (F.col("tile_a") <= F.col("tile_b")) & (F.col("new_a") | F.col("new_b")) & (F.col("least_b") <= reach("a")) & (F.col("least_a") <= reach("b"))
+    ).select(F.col("tile_a").alias("a"), F.col("tile_b").alias("b")).distinct()
 
 
 def similar_pairs(
@@ -114,6 +126,7 @@ def similar_pairs(
     block: Sequence[str] = (),
     upper: float | None = None,
     both_directions: bool = False,
+    new: str | None = None,
     tile: int = 1024,
 ) -> DataFrame:
     """Pairs of items with ``threshold <= sim(a, b) (< upper)``.
@@ -124,14 +137,12 @@ def similar_pairs(
     has the block columns, ``id_a``, ``id_b``, ``value_a``, ``value_b`` and
     ``similarity = sim(value_a, value_b)``. With ``both_directions`` it also has
     ``similarity_ba = sim(value_b, value_a)`` and keeps a pair when either
-    direction reaches the threshold.
+    direction reaches the threshold. ``new`` names a column that tells which items
+    are new: only pairs with a new item are looked for.
     """
     block = list(block)
-    tiles = _tiles(items, block, tile)
-    longest = F.col("last.size") * F.lit((2.0 - threshold) / threshold) + F.lit(_EPS)
-    first, second = tiles.select(F.col("tile").alias("a"), "last"), tiles.select(F.col("tile").alias("b"), "first")
-    later = first.join(second, F.col("last.key") == F.col("first.key")).where((F.col("a") < F.col("b")) & (F.col("first.size") <= longest))
-    pairs = later.select("a", "b").unionByName(tiles.select(F.col("tile").alias("a"), F.col("tile").alias("b"))).checkpoint(eager=True)
+    tiles = _tiles(items, block, new, tile)
+    pairs = _compared_tiles(tiles, threshold).checkpoint(eager=True)
     sides = [tiles.select(F.col("tile").alias(x), F.col("rows").alias(f"rows_{x}")) for x in "ab"]
     work = pairs.join(sides[0], "a").join(sides[1], "b").repartition(min(max(pairs.count(), 1), _MOST_TASKS))
 

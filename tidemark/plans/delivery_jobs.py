@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import history
+from tidemark.operators import history, spellings
 from tidemark.session import output_dir
 from tidemark.sources.buckets import BucketedTable
 from tidemark.sources.sinks import new_run_id
@@ -20,3 +20,10 @@ def event_history(spark: SparkSession, folder: str, store: str | None = None) ->
     if versions is None:
         versions = history.add_versions(None, events.where("false"))
     return versions.select("event_id", "version", "valid_from", "valid_to", "deliveries", "event.summary", "event.category", "event.confidence")
+
+
+def new_spellings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Spellings of categories, locations and companies that resemble an earlier one. Only days that ``store`` has not seen are compared."""
+    store = store or f"{output_dir(spark)}/spellings-{new_run_id()}"
+    spellings.add_deliveries(spark, read_table(spark, folder, "event_records"), store)
+    return spellings.new_spellings(spark, store)

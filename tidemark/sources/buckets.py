@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_stored
@@ -57,9 +57,13 @@ class BucketedTable:
         paths = [f"{self.path}/data/table_version={v}/table_bucket={b}" for b, v in sorted(versions.items())]
         return self.spark.read.option("basePath", f"{self.path}/data").parquet(*paths).drop("table_version", "table_bucket")
 
-    def read(self) -> DataFrame | None:
-        """All rows as of the newest commit; None if there are none."""
-        return self._read(self._state().versions)
+    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The rows of some or all buckets as of the newest commit; None if there are none."""
+        return self._read({b: v for b, v in self._state().versions.items() if buckets is None or b in buckets})
+
+    def bucket(self) -> Column:
+        """The bucket of a row, by its key."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self._state().buckets)).cast("int")
 
     def mark(self) -> str | None:
         """What the last merge noted."""

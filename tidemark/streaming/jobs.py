@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemark.operators.live import LiveFigures
 from tidemark.sources import feed
 
 
@@ -155,3 +156,17 @@ def latest_counts(updates: DataFrame) -> DataFrame:
     return updates.groupBy("window_start").agg(
         F.max_by(F.struct(*QUALITY_COUNT_COLUMNS[1:]), F.col("batch_id")).alias("c")
     ).select("window_start", "c.*")
+
+
+# ---------------------------------------------------------------- live figures
+
+def start_live_figures(events: DataFrame, store: str, checkpoint: str, buckets: int = 64, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the event figures in ``store`` up to date with every batch (see :class:`tidemark.operators.live.LiveFigures`).
+
+    A batch that is run again after a failure finds its rows already there, so nothing counts twice.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        LiveFigures(batch.sparkSession, store, buckets).add(batch)
+
+    w = events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()

@@ -37,7 +37,7 @@ from tidemark.session import shared_dir
 DEFAULT_AS_OF = datetime(2025, 9, 1, tzinfo=timezone.utc)
 
 
-def _as_of(as_of: datetime | None) -> Column:
+def as_instant(as_of: datetime | None) -> Column:
     a = as_of or DEFAULT_AS_OF
     if a.tzinfo is None:
         a = a.replace(tzinfo=timezone.utc)
@@ -490,7 +490,7 @@ def detection_lag(df: DataFrame, found: str = "found_at", published: str = "arti
 
 def data_freshness(df: DataFrame, as_of: datetime | None = None, found: str = "found_at") -> DataFrame:
     """Whole-day ages of found times, cumulative age counts and the fresh share."""
-    age = F.floor(micros_between(_as_of(as_of), parse_event_time(found)) / F.lit(MICROS_PER_DAY))
+    age = F.floor(micros_between(as_instant(as_of), parse_event_time(found)) / F.lit(MICROS_PER_DAY))
     ages = df.select(age.alias("age")).filter(F.col("age").isNotNull())
     stats = ages.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -511,7 +511,7 @@ def data_freshness(df: DataFrame, as_of: datetime | None = None, found: str = "f
 def effective_date_split(df: DataFrame, as_of: datetime | None = None, column: str = "effective_date") -> DataFrame:
     """Counts of effective dates after and not after ``as_of``."""
     t = parse_event_time(column)
-    a = _as_of(as_of)
+    a = as_instant(as_of)
     agg = df.agg(F.count_if(t > a).alias("future"), F.count_if(t <= a).alias("past"))
     return agg.select("future", "past", pct(F.col("future"), F.col("future") + F.col("past")).alias("future_pct"))
 
@@ -597,7 +597,7 @@ def scored_groups(df: DataFrame, within: Sequence[str] = (), as_of: datetime | N
 
     tiers = [[f for f in fields if f in df.columns] for fields in (rules.CRITICAL_FIELDS, rules.OPTIONAL_FIELDS)]
     valid = _validity_rules(df)
-    age = F.floor(micros_between(_as_of(as_of), parse_event_time("found_at")) / F.lit(MICROS_PER_DAY))
+    age = F.floor(micros_between(as_instant(as_of), parse_event_time("found_at")) / F.lit(MICROS_PER_DAY))
     lag = micros_between(parse_event_time("found_at"), parse_event_time("article_published_at"))
     measures = [
         F.count("*").alias("rows"),
@@ -659,7 +659,7 @@ def quick_scorecard(df: DataFrame, as_of: datetime | None = None, assumed_consis
     fields = [f for f in fields if f in df.columns]
     conf = F.col("confidence").cast("double")
     found = parse_event_time("found_at")
-    cutoff = F.timestamp_micros(F.unix_micros(_as_of(as_of)) - F.lit(30 * MICROS_PER_DAY))
+    cutoff = F.timestamp_micros(F.unix_micros(as_instant(as_of)) - F.lit(30 * MICROS_PER_DAY))
     agg = df.agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(~is_missing(f, _dtype(df, f))).alias(f"_p{i}") for i, f in enumerate(fields)],
@@ -694,7 +694,7 @@ def business_rules(df: DataFrame, as_of: datetime | None = None) -> DataFrame:
     found = F.col("found_at")
     if not isinstance(df.schema["found_at"].dataType, T.TimestampType):
         found = parse_event_time(found)
-    age = F.floor(micros_between(_as_of(as_of), found) / F.lit(MICROS_PER_DAY))
+    age = F.floor(micros_between(as_instant(as_of), found) / F.lit(MICROS_PER_DAY))
     agg = df.agg(
         F.count_if(conf < 0.3).alias("low_conf"), F.count_if(conf >= 0.8).alias("high_conf"),
         round_half(F.avg(conf), 3).alias("mean_conf"), F.count(conf).alias("_nc"),

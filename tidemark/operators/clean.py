@@ -33,7 +33,7 @@ from tidemark.functions.expressions import (
 from tidemark.functions.frames import attach_scalars
 from tidemark.functions.ranking import exact_quantiles
 from tidemark.functions.similarity import sim_udf
-from tidemark.operators.assess import _as_of
+from tidemark.operators.assess import as_instant
 from tidemark.operators.simjoin import similar_pairs
 from tidemark.session import shared_dir
 
@@ -434,7 +434,7 @@ def row_quality_score(df: DataFrame, as_of: datetime | None = None) -> DataFrame
              - F.when(_valid_conf(conf) & (conf < 0.7), 15.0).otherwise(0.0))
     return (df.withColumn("data_quality_score", F.greatest(F.lit(0.0), score))
             .withColumn("was_cleaned", F.lit(True))
-            .withColumn("cleaning_timestamp", _as_of(as_of)))
+            .withColumn("cleaning_timestamp", as_instant(as_of)))
 
 
 # ---------------------------------------------------------------- full cleaning

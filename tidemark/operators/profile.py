@@ -27,7 +27,7 @@ from tidemark.functions.expressions import (
 )
 from tidemark.functions.frames import attach_scalars, first_k_values, one_row
 from tidemark.functions.ranking import desc, exact_quantiles, global_rank
-from tidemark.operators.assess import _as_of
+from tidemark.operators.assess import as_instant
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -223,7 +223,7 @@ def confidence_distribution(df: DataFrame, column: str = "confidence") -> DataFr
 
 def temporal_profile(df: DataFrame, as_of: datetime | None = None, column: str = "found_at") -> DataFrame:
     """Event counts per year and month of found time, with totals and recent counts."""
-    a = _as_of(as_of)
+    a = as_instant(as_of)
     t = df.select(parse_event_time(column).alias("t")).filter(F.col("t").isNotNull())
     d = utc_date(F.col("t"))
     t = t.select("t", F.year(d).alias("year"), F.month(d).alias("month"))

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import assess
+from tidemark.operators import assess, report
+from tidemark.session import output_dir
+from tidemark.sources.sinks import new_run_id
 from tidemark.sources.tables import read_table
 
 
@@ -125,3 +127,10 @@ def quick_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of each source file, to find the feeds that lower quality."""
     return assess.quality_by_file(_events(spark, folder))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the assessment of the event table as a JSON report, and return what the file says of each dimension."""
+    path = f"{output_dir(spark)}/quality_report-{new_run_id()}"
+    report.save_report(report.quality_report(_events(spark, folder)), path)
+    return report.read_report(spark, path)

@@ -141,11 +141,20 @@ MONITOR_TARGETS = {
 # How far a score may fall between two runs before an alert.
 ALERT_DROPS = {"completeness": 5.0, "uniqueness": 2.0}
 
-# Impact label of each failing dimension.
+# What a low score of each dimension says about the table.
 DIMENSION_IMPACT = {
-    "completeness": "Missing values reduce the reliability of downstream analysis",
-    "uniqueness": "Duplicate events inflate counts and distort trends",
-    "validity": "Invalid values break parsing and business rules",
-    "consistency": "Inconsistent spellings fragment groupings and reports",
-    "timeliness": "Stale or slowly detected events reduce business value",
+    "completeness": "Fields are empty in so many rows that filters and joins on them pass events over",
+    "uniqueness": "The same event id or summary stands in several rows, so counts come out too high",
+    "validity": "Ids, times, amounts or categories have forms that later steps turn into nulls",
+    "consistency": "One company, place or category is spelled in several ways, so its events are counted apart",
+    "timeliness": "Events are found long after their article, or most of them are over a month old",
+}
+
+# Advice that holds for a dimension whatever its metrics say, after the actions they trigger.
+STANDING_ACTIONS = {
+    "completeness": ["Agree with each feed which fields it must fill", "Hold back files whose critical fields are mostly empty"],
+    "uniqueness": ["Drop events that were delivered before as they arrive", "Compare new events by company, category and date too"],
+    "validity": ["Check types and formats when a feed is read", "Keep rejected rows with their reasons, and review them", "Watch the share of valid values from run to run"],
+    "consistency": ["Keep lists of standard names for categories, places and companies", "Review new spellings every day, before they spread"],
+    "timeliness": ["Read feeds as they arrive instead of once a day", "Raise an alert when a feed falls silent"],
 }

@@ -4,13 +4,14 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm import decontaminate, language, license_scan, near_duplicates, pair_bpe, personal_data, quality, secret_scan, spot_signatures, token_files
+from tidemark.llm import decontaminate, language, license_scan, near_duplicates, pair_bpe, personal_data, quality, secret_scan, spot_signatures, text_arrays, token_files
 from tidemark.llm.components import connected_components
 
 SYLLABLES = ["ba", "ko", "ri", "ten", "mul", "sa", "vor", "ni", "del", "osh"]
@@ -300,3 +301,47 @@ def test_empty_tables(odd, spark):
                pair_bpe.encode_documents(none), secret_scan.find_secrets(none), license_scan.find_licenses(none), language.identify(none, {}),
                spot_signatures.near_duplicates(none)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_texts_full_of_addresses_or_key_lines_take_seconds():
+    # Made-up addresses and key lines.
+    started = time.monotonic()
+    text = " and ".join(f"jo{i}.doe@mail.example.com" for i in range(50_000))
+    found = personal_data.entity_spans(text)
+    covered = personal_data.Covered(found)
+    assert len(found) == 50_000 and all(personal_data.nearby_words(text, s, 5, covered) for s in found)
+    assert secret_scan.confirmed_spans("-----BEGIN PRIVATE KEY-----\nabc\n" * 50_000, []) == []
+    assert time.monotonic() - started < 30
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    rows = [(1, "to jo.doe@mail.example.com", "a", 7, None), (2, None, "b", None, [1])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, words string, text_hash int, row array<int>")
+    got = personal_data.sanitise(df)
+    assert got.schema == df.schema and {tuple(r) for r in got.drop("row").collect()} == {(1, "to [EMAIL]", "a", 7), (2, None, "b", None)}
+
+
+def test_signatures_of_two_numbers_are_no_keys():
+    import base64
+    number = lambda n: bytes([2, n]) + bytes(range(1, n + 1))
+    pair = lambda a, b: base64.b64encode(bytes([0x30, len(a + b)]) + a + b).decode()
+    assert secret_scan.confirmed_spans(pair(number(60), number(60)), []) == []
+    big = bytes([0x30, 0x81, 66 + 1 + 5, 2, 0x81, 64]) + bytes(range(1, 65)) + bytes([2, 3, 1, 0, 1])
+    assert [k for k, _, _ in secret_scan.confirmed_spans(base64.b64encode(big).decode(), [])] == ["public_key"]
+
+
+def test_hashes_do_not_depend_on_the_place():
+    """Words hash alike in every block of a long text, also across the end of one."""
+    import pyarrow as pa
+    word = "palimpsest" * 30_000
+    hashes = [next(text_arrays.words(pa.array([f"{'x' * k} alpha {word} {'y' * k} alpha {word}"]), text_arrays.NOT_SPACE)).hashes for k in (1, 131_060, 300_000)]
+    assert len({h[1] for h in hashes} | {h[4] for h in hashes}) == 1 and len({h[2] for h in hashes} | {h[5] for h in hashes}) == 1
+    assert len({h[0] for h in hashes}) == 3
+
+
+def test_byte_encoding_equals_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY)
+    ours, lib, r = token_files.ByteEncoder(path), Tokenizer.from_file(path), random.Random(9)
+    texts = ["".join(chr(r.choice([r.randrange(0x370), r.randrange(0xD800), r.randrange(0xE000, 0x110000)])) if r.random() < 0.4 else r.choice(" \n\tabc'st1.")
+                     for _ in range(r.randrange(40))) for _ in range(20_000)] + ["a <|endoftext|> b", "z" * 100_000, " " * 1000]
+    assert [ours.encode(t) for t in texts] == [e.ids for e in lib.encode_batch(texts, add_special_tokens=False)]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import scratch_path, small, stored
-from tidemark.llm.text_arrays import ALPHANUMERIC, words
+from tidemark.llm.text_arrays import ALPHANUMERIC, returning_memory, words
 from tidemark.sources.tables import read_table
 
 WINDOW = 13
@@ -55,7 +55,7 @@ def write_index(docs: DataFrame, target: str) -> None:
                     ["doc_ids", "first", "terms", "begins", "positions"])
 
     # Rows are large: the writer must look at its buffers after each one.
-    (docs.select("doc_id", "text").mapInArrow(run, _INDEX).write.option("compression", "zstd")
+    (docs.select("doc_id", "text").mapInArrow(returning_memory(run), _INDEX).write.option("compression", "zstd")
      .option("parquet.enable.dictionary", "false").option("parquet.page.size.row.check.min", "1")
      .option("parquet.page.size.row.check.max", "4").parquet(target))
 
@@ -159,7 +159,7 @@ def _search(index: DataFrame, wanted: Passages, within: int) -> DataFrame:
                     pa.array([sorted(near[d]) if d in near else [] for d in range(n)], pa.list_(pa.string()))],
                     ["shard", "row", "doc_id", "n_words", "hits", "items", "near"])
 
-    return index.withColumn("shard", F.monotonically_increasing_id()).mapInArrow(run, schema)
+    return index.withColumn("shard", F.monotonically_increasing_id()).mapInArrow(returning_memory(run), schema)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, within: int = 2 * WINDOW) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.storage import small, stored
-from tidemark.llm.text_arrays import NOT_SPACE, mix, word_shingles, words
+from tidemark.llm.text_arrays import NOT_SPACE, mix, returning_memory, word_shingles, words
 from tidemark.sources.tables import read_table
 
 _CIRCLE_BITS = 20
@@ -74,7 +74,7 @@ def sketches(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
                     pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "node", "keys"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        run, "doc_id long, text_hash long, n_shingles long, node long, keys array<long>")
+        returning_memory(run), "doc_id long, text_hash long, n_shingles long, node long, keys array<long>")
 
 
 def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
@@ -88,7 +88,7 @@ def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
                     pa.array([_node(s) for s in sets], pa.int64()),
                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
+    return docs.select("text").mapInArrow(returning_memory(run), "node long, shingles array<long>")
 
 
 def _alike(a: str | Column, b: str | Column, percent: int) -> Column:

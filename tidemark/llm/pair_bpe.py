@@ -22,11 +22,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from tidemark.llm.text_arrays import slices, text_buffers
+from tidemark.llm.text_arrays import returning_memory, slices, text_offsets
 from tidemark.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_PIECES = 800_000
+#: Places whose pairs are looked up at once, so that large runs of text need little memory.
+INDEXED_AT_ONCE = 1 << 18
 
 
 def byte_characters() -> list[str]:
@@ -54,19 +55,18 @@ class PairIndexEncoder:
         self.normalizer = Tokenizer.from_file(path).normalizer
         self.splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         chars = byte_characters()
-        self.inner = np.array([vocab[c] for c in chars], np.int64)
-        self.final = np.array([vocab[c + suffix] for c in chars], np.int64)
+        self.inner = np.array([vocab[c] for c in chars], np.int32)
+        self.final = np.array([vocab[c + suffix] for c in chars], np.int32)
         self.size = max(self.tokens) + 1
         left, right, merged = (np.array(x, np.int64) for x in zip(*((vocab[a], vocab[b], vocab[a + b]) for a, b in model["merges"])))
         self.left, self.right, self.merged = left, right, merged
         keys = left * self.size + right
         self.by_key = np.argsort(keys, kind="stable")
         self.keys = keys[self.by_key]
-        self.pieces: dict[str, bytes] = {}
 
     def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair; -1 where there is none."""
-        key = a * self.size + b
+        key = a.astype(np.int64) * self.size + b
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.by_key[at], -1)
 
@@ -79,9 +79,9 @@ class PairIndexEncoder:
         data = np.frombuffer(b"".join(raw), np.uint8)
         symbol = self.inner[data]
         symbol[ends - 1] = self.final[data[ends - 1]]
-        after = np.arange(1, len(data) + 1)
+        after = np.arange(1, len(data) + 1, dtype=np.int32)
         after[ends - 1] = -1
-        before = np.arange(-1, len(data) - 1)
+        before = np.arange(-1, len(data) - 1, dtype=np.int32)
         before[0] = -1
         before[ends[:-1]] = -1
 
@@ -104,7 +104,8 @@ class PairIndexEncoder:
                     heapq.heappush(active, r)
                 positions[r].append(part)
 
-        index(np.arange(len(data)))
+        for k in range(0, len(data), INDEXED_AT_ONCE):
+            index(np.arange(k, min(k + INDEXED_AT_ONCE, len(data)), dtype=np.int32))
         while active:
             rank = heapq.heappop(active)
             lists = positions.pop(rank)
@@ -131,16 +132,15 @@ class PairIndexEncoder:
         left = np.flatnonzero(symbol >= 0)
         return symbol[left].astype("<u4"), np.concatenate([[0], np.searchsorted(left, ends)])
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces of text between spaces, which no word crosses."""
-        if len(self.pieces) + len(pieces) > CACHED_PIECES:
-            self.pieces.clear()
+    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of pieces of text between spaces, which no word crosses."""
+        known: dict[str, bytes] = {}
         plain = list(pieces)
         text = " ".join(plain)
         if self.unusual.search(text):
             for piece in filter(self.unusual.search, plain):
-                self.pieces[piece] = self._encode_unusual(piece)
-            plain = [p for p in plain if p not in self.pieces]
+                known[piece] = self._encode_unusual(piece)
+            plain = [p for p in plain if p not in known]
             text = " ".join(plain)
         # One pass over all pieces; the spaces between them are found as words of their own.
         found = self.words_and_spaces.findall(unicodedata.normalize("NFC", text).lower())
@@ -155,7 +155,8 @@ class PairIndexEncoder:
         take = np.arange(stops[-1]) + np.repeat(begin[at] - stops + sizes[at], sizes[at])
         out = ids[take].tobytes()
         cuts = (4 * stops[at == space]).tolist()
-        self.pieces.update(zip(plain, [out[i:j] for i, j in zip([0, *cuts], cuts)]))
+        known.update(zip(plain, [out[i:j] for i, j in zip([0, *cuts], cuts)]))
+        return known
 
     def _encode_unusual(self, piece: str) -> bytes:
         """A piece with added tokens, or with characters whose classes differ between
@@ -171,14 +172,13 @@ class PairIndexEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each whole text, as little-endian unsigned 32-bit integers."""
-        split = [t.split(" ") for t in texts]
-        new = set().union(*split) - self.pieces.keys() if split else set()
-        if len(self.pieces) + len(new) > CACHED_PIECES:
-            new = set().union(*split)
-        self._learn(new)
-        known = self.pieces.__getitem__
-        for pieces in split:
-            yield b"".join(map(known, pieces))
+        # Texts are split twice, so that only different pieces are held at once.
+        different: set[str] = set()
+        for text in texts:
+            different.update(text.split(" "))
+        known = self._encode_pieces(different).__getitem__
+        for text in texts:
+            yield b"".join(map(known, text.split(" ")))
 
     def decode(self, ids: bytes) -> str:
         """The tokens of the ids, joined by spaces as the vocabulary has no decoder; unknown ids are left out."""
@@ -192,7 +192,7 @@ class PairIndexEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PairIndexEncoder:
-    """One encoder for each Python process, which keeps the words it has met."""
+    """One encoder for each Python process."""
     return PairIndexEncoder(path)
 
 
@@ -202,8 +202,7 @@ def vocabulary_path(path: str | None, name: str) -> str:
 
 
 def _runs_of_texts(batch: pa.RecordBatch, size: int = 1 << 23) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    _, offsets = text_buffers(batch.column("text"))
-    for rows in slices(offsets, size):
+    for rows in slices(text_offsets(batch.column("text")), size):
         part = batch.slice(rows.start, rows.stop - rows.start)
         yield part, part.column("text").fill_null("").to_pylist()
 
@@ -218,7 +217,7 @@ def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
                 ids = [np.frombuffer(b, "<i4") for b in encoder(path).encode(texts)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(returning_memory(run), "doc_id long, ids array<int>")
 
 
 def decode_documents(tokens: DataFrame, path: str | None = None) -> DataFrame:
@@ -230,7 +229,7 @@ def decode_documents(tokens: DataFrame, path: str | None = None) -> DataFrame:
             texts = [encoder(path).decode(np.array(i or [], "<u4").tobytes()) for i in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")
+    return tokens.select("doc_id", "ids").mapInArrow(returning_memory(run), "doc_id long, text string")
 
 
 def round_trip_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -254,7 +253,7 @@ def round_trip_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
                     ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", "text").mapInArrow(returning_memory(run), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ stand: away from the entity they disclose it just as well.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import islice
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import small, stored
+from tidemark.llm.text_arrays import returning_memory
 from tidemark.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -72,13 +74,29 @@ def entity_spans(text: str) -> list[Span]:
     return found
 
 
-def nearby_words(text: str, span: Span, reach: int, spans: list[Span]) -> list[str]:
-    """The ``reach`` words on either side of a span, outside all spans."""
+class Covered:
+    """Tells quickly whether a stretch of text meets any of many spans."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts, self.ends = [], []
+        for _, start, end in sorted(spans, key=lambda s: s[1]):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        k = bisect_right(self.ends, start)
+        return k < len(self.starts) and self.starts[k] < end
+
+
+def nearby_words(text: str, span: Span, reach: int, covered: Covered) -> list[str]:
+    """The ``reach`` words on either side of a span, outside all covered spans."""
     begin, end = max(0, span[1] - 24 * reach), min(len(text), span[2] + 24 * reach)
     before = [m for m in _WORD.finditer(text, begin, span[1])][-reach:]
     after = [m for m in _WORD.finditer(text, span[2], end)][:reach]
-    return [m[0].lower() for m in before + after
-            if not any(s < m.end() and m.start() < e for _, s, e in spans)]
+    return [m[0].lower() for m in before + after if not covered.meets(*m.span())]
 
 
 def placed_words(text: str) -> Iterator[tuple[str, int, int]]:
@@ -112,7 +130,8 @@ def find_entities(docs: DataFrame, reach: int = 5) -> DataFrame:
                 for k in KINDS:
                     counts[k].append(sum(s[0] == k for s in found))
                 spans.append(describe(found))
-                pairs = {(text[span[1]:span[2]].lower(), w) for span in found for w in ("", *nearby_words(text, span, reach, found))}
+                covered = Covered(found)
+                pairs = {(text[span[1]:span[2]].lower(), w) for span in found for w in ("", *nearby_words(text, span, reach, covered))}
                 near.append([{"entity": e, "word": w} for e, w in sorted(pairs)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), *(pa.array(counts[k], pa.int64()) for k in KINDS),
@@ -122,7 +141,7 @@ def find_entities(docs: DataFrame, reach: int = 5) -> DataFrame:
     near_type = pa.list_(pa.struct([("entity", pa.string()), ("word", pa.string())]))
     schema = ("doc_id long, text_hash long, " + ", ".join(f"n_{k} long" for k in KINDS)
               + ", spans string, near array<struct<entity: string, word: string>>")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(returning_memory(run), schema)
 
 
 def _in_batches(rows: Iterator[tuple], fields: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +163,7 @@ def word_shares(docs: DataFrame, copies: DataFrame) -> DataFrame:
         yield from _in_batches(rows, {"word": pa.string(), "share": pa.float64()})
 
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
-    return shared_among_copies(texts, copies).select("text", "share").mapInArrow(run, "word string, share double")
+    return shared_among_copies(texts, copies).select("text", "share").mapInArrow(returning_memory(run), "word string, share double")
 
 
 def revealing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
@@ -177,7 +196,7 @@ def words_of_texts(docs: DataFrame) -> DataFrame:
                 for word in placed_words(text.as_py() or ""))
         yield from _in_batches(rows, {"text_hash": pa.int64(), "word": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
-    return docs.select(F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, "text_hash long, word string, start int, end int")
+    return docs.select(F.xxhash64("text").alias("text_hash"), "text").mapInArrow(returning_memory(run), "text_hash long, word string, start int, end int")
 
 
 def revealing_spans(docs: DataFrame, revealing: DataFrame) -> DataFrame:
@@ -201,7 +220,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = stored(find_entities(docs))
     extra = stored(revealing_spans(docs, revealing_words(docs, found)))
     words = F.transform("words", lambda s: F.concat_ws(":", F.lit("word"), s["start"], s["end"]))
-    return found.join(small(extra, BROADCAST_ROWS), "text_hash", "left").select(
+    return found.join(small(extra, BROADCAST_ROWS, F.size("words")), "text_hash", "left").select(
         "doc_id", *(f"n_{k}" for k in KINDS), F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"),
         F.concat_ws(",", F.when(F.col("spans") != "", F.col("spans")), words).alias("spans"),
         F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n_word"))
@@ -226,17 +245,19 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked in ``text``; all other columns and rows stay. Null texts stay null."""
     found = stored(find_entities(docs))
     extra = stored(revealing_spans(docs, revealing_words(docs, found)))
-    joined = docs.withColumn("text_hash", F.xxhash64("text")).join(small(extra, BROADCAST_ROWS), "text_hash", "left")
+    # The row travels as one column, so that its own columns can have any names.
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
+    joined = rows.join(small(extra, BROADCAST_ROWS, F.size("words")), "text_hash", "left")
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.as_py() for t in batch.column("text")]
-            masked = [None if t is None else mask(t, w.as_py()) for t, w in zip(texts, batch.column("words"))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(masked, pa.string()) if c == "text" else batch.column(c) for c in names], names)
+            columns = dict(zip(names, batch.column("row").flatten()))
+            texts = [t.as_py() for t in columns["text"]]
+            columns["text"] = pa.array([None if t is None else mask(t, w.as_py()) for t, w in zip(texts, batch.column("words"))], pa.string())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), names)
 
-    return joined.select(*names, "words").mapInArrow(run, docs.schema)
+    return joined.select("row", "words").mapInArrow(returning_memory(run), docs.schema)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

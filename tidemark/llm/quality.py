@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.text_arrays import NOT_SPACE, runs, text_buffers, words
+from tidemark.llm.text_arrays import NOT_SPACE, returning_memory, runs, text_buffers, words
 from tidemark.sources.tables import read_table
 
 BUCKETS = 1 << 17
@@ -148,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows
                 batch.column("doc_id"), batch.column("quality").cast(pa.int32()), pa.array(found, pa.list_(pa.int32())),
                 pa.array(parts, pa.list_(pa.float32()))], ["doc_id", "quality", "buckets", "parts"])
 
-    rows = drawn.mapInArrow(bags, "doc_id long, quality int, buckets array<int>, parts array<float>").toArrow().sort_by("doc_id")
+    rows = drawn.mapInArrow(returning_memory(bags), "doc_id long, quality int, buckets array<int>, parts array<float>").toArrow().sort_by("doc_id")
     share = known.agg(F.avg("quality")).first()[0]
     if not rows.num_rows:
         return Model(np.zeros(BUCKETS, np.float32), 0.0)
@@ -171,7 +171,7 @@ def score_documents(docs: DataFrame, model: Model, keep_at: float = KEEP_AT, col
                 [*columns, pa.array(scores), pa.array((scores >= keep_at).astype(np.int32))], [*kept, "score", "predicted"])
 
     schema = docs.select(*kept).schema.add("score", "double").add("predicted", "integer")
-    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(run, schema)
+    return docs.select(*dict.fromkeys([*kept, "text"])).mapInArrow(returning_memory(run), schema)
 
 
 def good_documents(docs: DataFrame, model: Model, keep_at: float = KEEP_AT) -> DataFrame:
@@ -181,7 +181,7 @@ def good_documents(docs: DataFrame, model: Model, keep_at: float = KEEP_AT) -> D
         for batch in batches:
             yield batch.filter(pa.array(model.score(batch.column("text")) >= keep_at))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(returning_memory(run), docs.schema)
 
 
 def _remainder(n: int) -> Column:

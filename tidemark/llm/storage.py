@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import shared_dir
@@ -25,9 +25,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, rows: int) -> DataFrame:
+def small(df: DataFrame, rows: int, weight: Column | None = None) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``rows`` rows, else left to a shuffled join.
 
-    ``df`` should be stored, since it is counted here. Its rows must be narrow.
+    ``df`` should be stored, since it is counted here. Its rows must be narrow; where a
+    row can be long, ``weight`` says how many narrow ones it counts for.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    few = df.limit(rows + 1).count() <= rows
+    if few and weight is not None:
+        few = (df.agg(F.sum(weight)).first()[0] or 0) <= rows
+    return F.broadcast(df) if few else df

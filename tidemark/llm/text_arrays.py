@@ -6,11 +6,13 @@ few array passes instead of a Python step per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -49,17 +51,44 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+# Powers of the factor and its inverse for the places of one block; longer runs are hashed block by block.
+_BLOCK = 1 << 17
+_UP, _DOWN = (np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(_BLOCK, f)])) for f in (_FACTOR, _INVERSE))
 
 
-def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) <= n:
-        size = max(n + 1, 1 << 20)
-        up, down = np.full(size, _FACTOR), np.full(size, _INVERSE)
-        up[0] = down[0] = 1
-        _powers = np.multiply.accumulate(up), np.multiply.accumulate(down)
-    return _powers
+def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each range of bytes, the sum of its values, each times the factor to the power of its place in the range."""
+    blocks = len(values) // _BLOCK + 1
+    up, down = (np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(blocks, x[_BLOCK])])) for x in (_UP, _DOWN))
+    before, sums = np.zeros(1, np.uint64), [np.zeros(len(places), np.uint64) for places in (starts, ends)]
+    for k in range(blocks):
+        part = values[k * _BLOCK:(k + 1) * _BLOCK]
+        running = np.cumsum(np.concatenate([before, _BYTE_VALUES[part] * _UP[:len(part)] * up[k]]))
+        for places, found in zip((starts, ends), sums):  # both ascend
+            i, j = np.searchsorted(places, [k * _BLOCK, (k + 1) * _BLOCK])
+            found[i:j] = running[places[i:j] - k * _BLOCK]
+        before = running[-1:]
+    return (sums[1] - sums[0]) * _DOWN[starts % _BLOCK] * down[starts // _BLOCK]
+
+
+def returning_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run``, giving freed memory back to the system after each batch: Python workers stay between tasks and operators."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+        for batch in run(batches):
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
+            if trim:
+                trim(0)
+
+    return task
+
+
+def text_offsets(texts: pa.Array) -> np.ndarray:
+    """Where each text would begin, and the last one end, in the UTF-8 bytes of all; a null text is empty."""
+    return np.concatenate([[0], np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)])
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,10 +135,7 @@ def words(texts: pa.Array, in_word: np.ndarray, size: int = 1 << 19) -> Iterator
         cut = breaks[breaks > 0]
         stops[cut] = inside[cut - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-        up, down = _powers_up_to(len(low))
-        sums = np.zeros(len(low) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[low] * up[:len(low)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+        hashes = mix(_range_hashes(low, starts, ends) + (ends - starts).astype(np.uint64))
         yield Words(rows, hashes, np.searchsorted(starts, at), starts, ends)
 
 

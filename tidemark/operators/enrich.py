@@ -1,11 +1,13 @@
-"""Values read out of the event table that its columns don't hold as such:
-money amounts in free text, and one master row for each company."""
+"""Values read out of the event table that its columns don't hold as such: money
+amounts in free text, one master row for each company, and its funding."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.expressions import parse_event_time, utc_date
+
 CURRENCIES = {
     "$": "USD", "usd": "USD", "dollars": "USD",
     "€": "EUR", "eur": "EUR", "euros": "EUR",
@@ -60,3 +62,23 @@ def company_master(events: DataFrame, known: DataFrame) -> DataFrame:
     held = known.select("company_id", F.lit(True).alias("held")).where("company_id IS NOT NULL").distinct()
     return companies.join(held, "company_id", "left").select(
         *companies.columns, F.coalesce("held", F.lit(False)).alias("in_warehouse"))
+
+
+def funding_report(events: DataFrame) -> DataFrame:
+    """``company_id, name, year, currency, rounds, total, largest``: the funding of each company per year and currency.
+
+    Counts rows with a financing type and a company; of an event that was delivered
+    several times only the first row by ``ord``. Amounts are read from their text;
+    a missing or negative one counts as a round without a currency. The year is that of the
+    effective date, or else of the found time.
+    """
+    funded = events.where("financing_type IS NOT NULL AND company_id IS NOT NULL")
+    has_id = F.col("event_id").isNotNull() & (F.col("event_id") != "")
+    once = funded.where(has_id).groupBy("event_id").agg(F.min("ord").alias("ord")).select("ord").unionByName(funded.where(~has_id).select("ord"))
+    amounts = recover_amounts(funded).where("value >= 0")
+    year = F.year(utc_date(F.coalesce(parse_event_time("effective_date"), parse_event_time("found_at"))))
+    names = company_master(events, events.select("company_id").where("false")).select("company_id", "name")
+    rounds = funded.select("ord", "company_id", year.alias("year")).join(once, "ord", "left_semi").join(amounts, "ord", "left")
+    return rounds.groupBy("company_id", "year", "currency").agg(
+        F.count("*").alias("rounds"), F.sum("value").alias("total"), F.max("value").alias("largest")).join(names, "company_id").select(
+        "company_id", "name", "year", "currency", "rounds", "total", "largest")

@@ -26,6 +26,11 @@ def recover_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.recover_amounts(read_table(spark, folder, "event_records"))
 
 
+def funding_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Funding of each company per year and currency."""
+    return enrich.funding_report(read_table(spark, folder, "event_records"))
+
+
 def company_master(spark: SparkSession, folder: str) -> DataFrame:
     """The companies of the event table, and whether the warehouse knows them."""
     return enrich.company_master(read_table(spark, folder, "event_records"), read_table(spark, folder, "dw_companies"))

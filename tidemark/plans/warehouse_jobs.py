@@ -21,7 +21,7 @@ from tidemark.plans import clean_jobs
 from tidemark.session import output_dir
 from tidemark.sources import load_files
 from tidemark.sources.buckets import BucketedTable
-from tidemark.sources.sinks import new_run_id, read_run_partition, write_run_partition
+from tidemark.sources.sinks import new_run_id, write_run_partition
 from tidemark.sources.tables import read_table
 
 AS_OF = warehouse.DEFAULT_AS_OF

@@ -23,7 +23,7 @@ from tidemark.llm.text_arrays import ALPHANUMERIC, returning_memory, words
 from tidemark.sources.tables import read_table
 
 WINDOW = 13
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 BROADCAST_ROWS = 1_000_000
 _INDEX = "doc_ids array<long>, first binary, terms binary, begins binary, positions binary"

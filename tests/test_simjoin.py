@@ -1,11 +1,14 @@
 """The similarity join loses no pair: it equals brute force on awkward inputs."""
 
 import random
+from difflib import SequenceMatcher
 
+import numpy as np
 import pytest
 
 from tidemark.functions.similarity import sim
-from tidemark.operators.simjoin import brute_force_pairs, similar_pairs
+from tidemark.functions.text_pairs import TextPairs
+from tidemark.operators.simjoin import _positions, brute_force_pairs, longest_common_subsequence, similar_pairs
 
 
 def _words(rng, n):
@@ -60,3 +63,15 @@ def test_long_and_unusual_texts(spark):
     values = [long, long.replace("word7", "sword7"), long[:400], "İstanbul Σας", "i̇stanbul σας", "İstanbul Σα", "中文中文", "中文中", "a" * 300, "a" * 290 + "b" * 10]
     items = spark.createDataFrame([(i, i, v) for i, v in enumerate(values)], "id long, ord long, value string")
     assert {(r["id_a"], r["id_b"]) for r in similar_pairs(items, 0.7).collect()} == brute_force_pairs(values, 0.7)
+
+
+def test_pairs_compared_at_once_equal_those_compared_alone():
+    # Made-up strings of few characters, so that blocks of equal size compete; some fill more than one word of 64 bits.
+    rng = random.Random(3)
+    texts = ["", "é中"] + ["".join(rng.choices("abc d", k=rng.choice([3, 9, 64, 70, 130, 199]))) for _ in range(25)]
+    i, j = (x.ravel() for x in np.indices((len(texts), len(texts))))
+    pairs = TextPairs(texts)
+    blocks = [sum(m.size for m in SequenceMatcher(None, texts[x], texts[y]).get_matching_blocks()) for x, y in zip(i, j)]
+    assert pairs.matching_characters(i, j).tolist() == blocks
+    alone = [longest_common_subsequence(_positions(texts[x]), len(texts[x]), texts[y]) for x, y in zip(i, j)]
+    assert pairs.common_subsequences(i, j).tolist() == alone

@@ -13,7 +13,8 @@ threshold:
    pairs are ruled out here.
 3. Matching blocks also form a common subsequence. The longest one, found with a
    few integer operations for each character, rules out nearly all others.
-4. ``sim`` is computed for the pairs that are left.
+4. ``sim`` is computed for the pairs that are left. Both this and the step before
+   handle thousands of pairs at once; only long texts are compared one by one.
 
 Every bound is necessary for ``sim >= t`` in either direction, so no pair is
 lost. The number of tile pairs grows with the square of the largest block;
@@ -34,6 +35,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.ranking import global_rank
 from tidemark.functions.similarity import sim
+from tidemark.functions.text_pairs import LONG, TextPairs
 from tidemark.session import shared_dir
 
 _EPS = 1e-9
@@ -49,13 +51,11 @@ def _character_counts(texts: list[str], classes: int = 256) -> np.ndarray:
     return np.bincount(rows * classes + points, minlength=len(texts) * classes).reshape(len(texts), classes)
 
 
-def _common_characters(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For all pairs of rows, at least the summed minima of their counts."""
+def _common_characters(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product has, for all pairs of rows, the summed minima of their counts up to ``_LEVELS``."""
     most = np.minimum(np.minimum(a.max(axis=0), b.max(axis=0)), _LEVELS)
     columns, level = np.repeat(np.arange(len(most)), most), np.concatenate([np.arange(1, m + 1) for m in most])
-    common = (a[:, columns] >= level).astype(np.float32) @ (b[:, columns] >= level).astype(np.float32).T
-    more_a, more_b = (np.maximum(x - _LEVELS, 0).sum(axis=1) for x in (a, b))
-    return common + np.minimum.outer(more_a, more_b) if more_a.any() and more_b.any() else common
+    return (a[:, columns] >= level).astype(np.float32), (b[:, columns] >= level).astype(np.float32)
 
 
 def _positions(text: str) -> dict[str, int]:
@@ -76,23 +76,79 @@ def longest_common_subsequence(positions: dict[str, int], length: int, other: st
     return length - free.bit_count()
 
 
-def _tile_pairs(a: list[dict], b: list[dict], same: bool, threshold: float) -> Iterator[tuple[dict, dict]]:
-    """The pairs of two tiles that the bounds leave, in their order."""
-    low_a, low_b = ([x["value"].lower() for x in tile] for tile in (a, b))
-    numbers = {k: i for i, k in enumerate({tuple(x["key"]) for x in a + b})}
-    key_a, key_b = (np.array([numbers[tuple(x["key"])] for x in tile]) for tile in (a, b))
-    total = np.add.outer([len(t) for t in low_a], [len(t) for t in low_b])
-    possible = 2 * _common_characters(_character_counts(low_a), _character_counts(low_b)) >= threshold * total - _EPS
-    new_a, new_b = (np.array([x["new"] for x in tile]) for tile in (a, b))
-    possible &= (key_a[:, None] == key_b) & (new_a[:, None] | new_b) & (total > 0)
-    if same:
-        possible = np.triu(possible, 1)
-    last = None
-    for i, j in zip(*(x.tolist() for x in np.nonzero(possible))):
-        if i != last:
-            last, positions = i, _positions(low_a[i])
-        if 2 * longest_common_subsequence(positions, len(low_a[i]), low_b[j]) >= threshold * total[i, j] - _EPS:
-            yield (a[i], b[j]) if a[i]["order"] < b[j]["order"] else (b[j], a[i])
+def _possible_pairs(texts: list[str], rows: pa.StructArray, cut: int, threshold: float, step: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of pairs with enough common characters: one before ``cut`` with one from there on, or any two if nothing follows ``cut``."""
+    size, new = np.array([len(t) for t in texts]), rows.field("new").to_numpy(zero_copy_only=False)
+    key = np.zeros(len(texts), np.int64)
+    for column in rows.field("key").flatten().to_numpy(zero_copy_only=False).reshape(len(texts), -1).T:
+        part = pa.array(column).dictionary_encode()
+        key = np.unique(key * len(part.dictionary) + part.indices.to_numpy(), return_inverse=True)[1]
+    start = cut if cut < len(texts) else 0
+    counts = _character_counts(texts)
+    a, b = _common_characters(counts[:cut], counts[start:])
+    more = np.maximum(counts - _LEVELS, 0).sum(axis=1).astype(np.float32)
+    # Two more columns take off what a pair needs, so that pairs with enough come out above zero. The slack is for rounding.
+    need = (threshold / 2 * size).astype(np.float32)[:, None]
+    slack = np.float32(0.01 + 1e-6 * size.max())
+    a = np.hstack([a, slack - need[:cut], np.ones((cut, 1), np.float32)])
+    b = np.hstack([b, np.ones((len(b), 1), np.float32), -need[start:]])
+    reach = (2.0 - threshold) / threshold
+    for s in range(0, cut, step):
+        some = slice(s, min(s + step, cut))
+        others = np.flatnonzero(np.isin(key[start:], key[some]) & (size[start:] <= size[some].max() * reach + _EPS)
+                                & (size[start:] * reach + _EPS >= size[some].min()))
+        if not start:
+            others = others[others > s]
+        if not len(others):
+            continue
+        enough = a[some] @ b[others].T
+        if more.any():
+            enough += np.minimum.outer(more[some], more[start:][others])
+        i, j = np.divmod(np.flatnonzero(enough > 0), len(others))
+        i, j = i + s, others[j] + start
+        kept = (key[i] == key[j]) & (new[i] | new[j]) & (size[i] + size[j] > 0) & (i < j)
+        yield i[kept], j[kept]
+
+
+def _ratios(texts: list[str], short: TextPairs, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``sim`` of each pair of lower-cased texts."""
+    total = short.lengths[i] + short.lengths[j]
+    plain = (short.lengths[i] > 0) & (short.lengths[j] > 0)
+    out = np.zeros(len(i))
+    out[plain] = 2.0 * short.matching_characters(i[plain], j[plain]) / total[plain]
+    for k in np.flatnonzero(~plain):
+        out[k] = sim(texts[i[k]], texts[j[k]])
+    return out
+
+
+def _similar(rows: pa.StructArray, cut: int, threshold: float, upper: float | None, both: bool, step: int = 1 << 16) -> Iterator[tuple]:
+    """``first, second, forth, back``: the places of similar pairs of two tiles, in their order, and their similarity."""
+    texts = [t.lower() for t in rows.field("value").to_pylist()]
+    size = np.array([len(t) for t in texts])
+    short = TextPairs([t if len(t) < LONG else "" for t in texts])
+    order = rows.field("order").flatten().to_numpy().reshape(len(texts), -1)
+    for every_i, every_j in _possible_pairs(texts, rows, cut, threshold):
+        for s in range(0, len(every_i), step):
+            i, j = every_i[s:s + step], every_j[s:s + step]
+            common = short.common_subsequences(i, j)
+            last = None
+            for k in np.flatnonzero((size[i] >= LONG) | (size[j] >= LONG)):
+                if i[k] != last:
+                    last, positions = i[k], _positions(texts[i[k]])
+                common[k] = longest_common_subsequence(positions, len(texts[i[k]]), texts[j[k]])
+            left = 2 * common >= threshold * (size[i] + size[j]) - _EPS
+            i, j = i[left], j[left]
+            before, tied = np.zeros(len(i), bool), np.ones(len(i), bool)
+            for field in order.T:
+                before |= tied & (field[i] < field[j])
+                tied &= field[i] == field[j]
+            first, second = np.where(before, i, j), np.where(before, j, i)
+            forth = _ratios(texts, short, first, second)
+            back = _ratios(texts, short, second, first) if both else forth
+            found = np.maximum(forth, back) >= threshold
+            if upper is not None:
+                found &= forth < upper
+            yield first[found], second[found], forth[found], back[found]
 
 
 def _tiles(items: DataFrame, block: list[str], new: str | None, size: int) -> DataFrame:
@@ -127,7 +183,7 @@ def similar_pairs(
     upper: float | None = None,
     both_directions: bool = False,
     new: str | None = None,
-    tile: int = 1024,
+    tile: int = 4096,
 ) -> DataFrame:
     """Pairs of items with ``threshold <= sim(a, b) (< upper)``.
 
@@ -149,17 +205,14 @@ def similar_pairs(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, rows_a, rows_b in zip(*(batch.column(c) for c in ("a", "b", "rows_a", "rows_b"))):
-                found = []
-                for x, y in _tile_pairs(rows_a.as_py(), rows_b.as_py(), a == b, threshold):
-                    forth = sim(x["value"], y["value"])
-                    back = sim(y["value"], x["value"]) if both_directions else None
-                    if max(forth, back or 0.0) >= threshold and (upper is None or forth < upper):
-                        found.append((x["key"], x["id"], y["id"], x["value"], y["value"], forth, back))
-                columns = list(zip(*found)) or [()] * len(types)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
-
-    types = {"key": pa.list_(pa.string()), "id_a": pa.int64(), "id_b": pa.int64(), "value_a": pa.string(), "value_b": pa.string(),
-             "similarity": pa.float64(), "similarity_ba": pa.float64()}
+                rows = pa.concat_arrays([rows_a.values] if a == b else [rows_a.values, rows_b.values])
+                for first, second, forth, back in _similar(rows, len(rows_a.values), threshold, upper, both_directions):
+                    side = lambda c, places: rows.field(c).take(pa.array(places))
+                    yield pa.RecordBatch.from_arrays([
+                        side("key", first), side("id", first), side("id", second), side("value", first), side("value", second),
+                        pa.array(forth), pa.array(back)], list(types))
+
+    types = ("key", "id_a", "id_b", "value_a", "value_b", "similarity", "similarity_ba")
     found = work.select("a", "b", "rows_a", "rows_b").mapInArrow(
         run, "key array<string>, id_a long, id_b long, value_a string, value_b string, similarity double, similarity_ba double")
     keys = [F.col("key")[i].cast(items.schema[c].dataType).alias(c) for i, c in enumerate(block)]
@@ -179,7 +232,7 @@ def brute_force_pairs(values: list[str], threshold: float, upper: float | None =
 
 
 # Tasks carry these functions with them, so executors need numpy and pyarrow but not this package.
-for _name in (__name__, sim.__module__):
+for _name in (__name__, sim.__module__, TextPairs.__module__):
     cloudpickle.register_pickle_by_value(sys.modules[_name])
 
 __all__ = ["similar_pairs", "brute_force_pairs"]

@@ -93,3 +93,12 @@ def test_impute_median_interpolates(spark):
     assert abs(got[3] - 0.45) < 1e-12
     none = spark.createDataFrame([(1, None)], "ord long, confidence double")
     assert clean.impute_median(none).select(F.col("confidence")).collect()[0][0] is None
+
+
+def test_similar_events_are_searched_once(spark):
+    rows = [(1, "Acme", "Acme launches app", 0.9), (2, "Acme", "Acme launches apps", 0.8), (3, "Acme", "Acme hires a lead", 0.7)]
+    events = spark.createDataFrame(rows, "ord long, company_name string, summary string, confidence double")
+    left = clean.dedup_similar(events)
+    assert sorted(r["ord"] for r in left.collect()) == [1, 3]
+    # Later steps read the result several times, so the search for pairs must not be part of its plan.
+    assert "MapInArrow" not in left._jdf.queryExecution().toString()

@@ -9,18 +9,16 @@ of adding a second copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.window import Window
 
 from tidemark.operators.live import LiveFigures
 from tidemark.sources import feed
+from tidemark.sources.tables import read_stored
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -53,39 +51,14 @@ def start_feed_ingest(lines: DataFrame, out_folder: str, checkpoint: str, trigge
 
 # ---------------------------------------------------------------- re-deliveries
 
-_DEDUP_OUT = T.StructType([
-    T.StructField("ord", T.LongType()),
-    T.StructField("event_id", T.StringType()),
-    T.StructField("ingested_at", T.TimestampType()),
-])
-_DEDUP_STATE = T.StructType([T.StructField("last_micros", T.LongType())])
-
-
-def _redelivery_filter(window_micros: int):
-    """Per event id: keep a row unless the same id was seen at most
-    ``window_micros`` earlier. State holds the id's latest arrival."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        ts = pd.to_datetime(rows["ingested_at"], utc=True)
-        micros = (ts - pd.Timestamp("1970-01-01", tz="UTC")) // pd.Timedelta(microseconds=1)
-        rows = rows.assign(_m=micros.values).sort_values(["_m", "ord"], kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for m in rows["_m"].tolist():
-            keep.append(last is None or m - last > window_micros)
-            last = m
-        state.update((int(last),))
-        # Once the watermark passes the last arrival plus the window, no later
-        # row can be a re-delivery of this id, so its state may go.
-        state.setTimeoutTimestamp(int(last // 1000) + window_micros // 1000 + 1)
-        out = rows[keep]
-        yield out[["ord", "event_id", "ingested_at"]]
-
-    return step
+def _not_redelivered(batch: DataFrame, earlier: DataFrame | None, window: timedelta) -> DataFrame:
+    """The rows of ``batch`` whose id neither arrived at most ``window`` before in the batch, nor in ``earlier`` arrivals."""
+    rows = batch.withColumn("fresh", F.lit(True))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select("event_id", "ingested_at", F.lit(False).alias("fresh")), allowMissingColumns=True)
+    last = F.lag("ingested_at").over(Window.partitionBy("event_id").orderBy("fresh", "ingested_at", "ord"))
+    since = F.unix_micros("ingested_at") - F.unix_micros(last)
+    return rows.withColumn("kept", F.coalesce(since > window // timedelta(microseconds=1), F.lit(True))).where("fresh AND kept").drop("fresh", "kept")
 
 
 def start_redelivery_filter(events: DataFrame, out_path: str, checkpoint: str, window: timedelta = timedelta(days=7),
@@ -93,22 +66,26 @@ def start_redelivery_filter(events: DataFrame, out_path: str, checkpoint: str, w
     """Drop rows whose event id arrived at most ``window`` earlier; rows without an
     id are always kept.
 
-    Input must arrive in ``ingested_at`` order. State per id is its latest
-    arrival, evicted once the watermark shows no re-delivery can follow.
+    Input must arrive in ``ingested_at`` order. Every micro-batch leaves the last
+    arrival of each of its ids under ``<checkpoint>/arrivals``. Later ones read
+    those that are at most ``window`` old, so a batch costs the same however many
+    came before it, and one that is replayed after a failure finds what it found
+    at first.
     """
-    window_micros = int(window.total_seconds() * 1_000_000)
-    src = events.select(F.col("ord").cast("long").alias("ord"), "event_id", "ingested_at")
-    keyed = src.filter(F.col("event_id").isNotNull() & (F.col("event_id") != "")) \
-        .withWatermark("ingested_at", f"{int(window.total_seconds())} seconds")
-    kept = keyed.groupBy("event_id").applyInPandasWithState(
-        _redelivery_filter(window_micros), _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    unkeyed = src.filter(F.col("event_id").isNull() | (F.col("event_id") == ""))
+    has_id = F.coalesce(F.col("event_id") != "", F.lit(False))
+    arrivals = f"{checkpoint}/arrivals"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, out_path, batch_id)
+        first = batch.agg(F.min("ingested_at")).first()[0]
+        keyed = batch.where(has_id)
+        known = read_stored(batch.sparkSession, arrivals)
+        if known is not None and first is not None:
+            known = known.where((F.col("batch_id") < batch_id) & (F.col("ingested_at") >= F.lit(first - window)))
+        _write_batch(_not_redelivered(keyed, known, window).unionByName(batch.where(~has_id)), out_path, batch_id)
+        _write_batch(keyed.groupBy("event_id").agg(F.max("ingested_at").alias("ingested_at")), arrivals, batch_id)
 
-    w = kept.unionByName(unkeyed).writeStream.foreachBatch(handle).outputMode("append") \
-        .option("checkpointLocation", checkpoint)
+    src = events.select(F.col("ord").cast("long").alias("ord"), "event_id", "ingested_at")
+    w = src.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 

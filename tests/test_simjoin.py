@@ -4,11 +4,20 @@ import random
 from difflib import SequenceMatcher
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.functions.similarity import sim
 from tidemark.functions.text_pairs import TextPairs
-from tidemark.operators.simjoin import _positions, brute_force_pairs, longest_common_subsequence, similar_pairs
+from tidemark.operators.simjoin import (
+    _character_counts,
+    _positions,
+    _possible_pairs,
+    _signatures,
+    brute_force_pairs,
+    longest_common_subsequence,
+    similar_pairs,
+)
 
 
 def _words(rng, n):
@@ -75,3 +84,38 @@ def test_pairs_compared_at_once_equal_those_compared_alone():
     assert pairs.matching_characters(i, j).tolist() == blocks
     alone = [longest_common_subsequence(_positions(texts[x]), len(texts[x]), texts[y]) for x, y in zip(i, j)]
     assert pairs.common_subsequences(i, j).tolist() == alone
+
+
+@pytest.mark.parametrize("longest", [12, 45, 190])
+def test_no_similar_pair_is_ruled_out_by_bits(longest):
+    # Made-up strings that differ in a few places, short enough for signatures of one or two words, or too long for them.
+    rng = random.Random(longest)
+    texts = []
+    for _ in range(12):
+        text = "".join(rng.choices("abcdefgh aaa", k=rng.randint(longest // 2, longest)))
+        texts += [text] + ["".join(c for c in text if rng.random() > 0.08) + rng.choice(["", "x", "ab"]) for _ in range(5)]
+    key = pa.array([[]] * len(texts), pa.list_(pa.string()))
+    rows = pa.StructArray.from_arrays([key, pa.array([True] * len(texts))], ["key", "new"])
+    for cut in (len(texts), 33):
+        found = {(int(i), int(j)) for some in _possible_pairs(texts, rows, cut, 0.8, most=50) for i, j in zip(*some)}
+        similar = {(i, j) for i, j in brute_force_pairs(texts, 0.8) if cut == len(texts) or i < cut <= j}
+        assert similar and similar <= found
+
+
+def test_signatures_differ_in_no_more_bits_than_characters():
+    # Made-up strings in which characters repeat, so that some flip the same bit.
+    texts = ["", "a", "aa", "a" * 40, "abcabc", "cab", "é中é"]
+    counts = _character_counts(texts)
+    bits = np.bitwise_count(_signatures(counts)[:, None] ^ _signatures(counts)[None]).sum(axis=2)
+    assert (bits <= np.abs(counts[:, None] - counts[None]).sum(axis=2)).all() and bits[1, 0] == 1 and bits[4, 5] == 3
+
+
+def test_many_different_characters_take_no_more_memory_and_lose_nothing():
+    # Made-up strings of thousands of different characters.
+    rng = random.Random(5)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(60)) for _ in range(100)]
+    texts += [t[:50] + t[52:] for t in texts]
+    i = np.arange(100)
+    pairs = TextPairs(texts)
+    assert pairs.letters > 2000 and pairs._places.shape[1] == len(texts) * 256
+    assert (pairs.common_subsequences(i, i + 100) >= 58).all()

@@ -11,9 +11,11 @@ from tidemark.functions.similarity import sim
 from tidemark.functions.text_pairs import TextPairs
 from tidemark.operators.simjoin import (
     _character_counts,
+    _compared_tiles,
     _positions,
     _possible_pairs,
     _signatures,
+    _tiles,
     brute_force_pairs,
     longest_common_subsequence,
     similar_pairs,
@@ -119,3 +121,12 @@ def test_many_different_characters_take_no_more_memory_and_lose_nothing():
     pairs = TextPairs(texts)
     assert pairs.letters > 2000 and pairs._places.shape[1] == len(texts) * 256
     assert (pairs.common_subsequences(i, i + 100) >= 58).all()
+
+
+def test_tiles_of_equal_lengths_but_other_characters_are_not_compared(spark):
+    # Made-up strings of one length: half of them consist of other letters than the rest.
+    rng = random.Random(9)
+    values = ["".join(rng.choices(letters, k=20)) for letters in ("ez", "tq") for _ in range(20)]
+    items = spark.createDataFrame([(i, i, v) for i, v in enumerate(values)], "id long, ord long, value string")
+    tiles = _tiles(items, [], None, 20)
+    assert {(r["a"], r["b"]) for r in _compared_tiles(tiles, 0.8).collect()} == {(0, 0), (1, 1)}

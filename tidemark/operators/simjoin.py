@@ -3,10 +3,13 @@
 Finds every pair of items whose matching-blocks ratio (``sim``) reaches a
 threshold:
 
-1. Items are sorted by block and length and cut into tiles of equal size. Only
-   tiles that share a block, with lengths that can still reach the threshold,
-   are compared; each pair of tiles is one unit of work. Where most items were
-   compared before, tiles without a new one are not compared with each other.
+1. Items are sorted by block and by how many characters of each of five groups
+   they have, and cut into tiles of equal size. Only tiles that share a block, with
+   characters that can still reach the threshold, are compared; each pair of tiles
+   is one unit of work. Within it, neighbours in that order are compared only with
+   texts that pass the same bound, so the more texts there are, the smaller the part
+   that is compared. Where most items were compared before, tiles without a new one
+   are not compared with each other.
 2. Matching blocks consist of common characters, so two texts may differ in few
    characters only. Each text has a signature in which every character flips one
    bit; texts with more different bits than that are ruled out, at a few
@@ -43,10 +46,18 @@ from tidemark.session import shared_dir
 
 _EPS = 1e-9
 _MOST_TASKS = 20_000
+#: Least texts of a tile, and most characters where there are many texts: larger tiles are sent to fewer tasks.
+_TILE, _TILE_LETTERS = 8192, 1 << 20
 #: Occurrences of a character beyond this many are counted together for the whole text.
 _LEVELS = 32
 #: Texts that may differ in up to so many characters are first compared by 64 bits, or by 128.
 _FEW_FLIPS = {9: 1, 20: 2}
+#: Texts that are compared with some neighbours in one step; what is computed for them stays in the processor's cache.
+_AT_ONCE = 4096
+#: The group of each character: frequent letters are dealt out evenly, so that each group tells texts apart.
+_GROUPS = 5
+_GROUP = np.arange(256) % _GROUPS
+_GROUP[np.frombuffer(b"etaoinsrhldcumfpgwybvkxjqz", np.uint8)] = [min(i % 10, 9 - i % 10) for i in range(26)]
 
 
 def _character_counts(texts: list[str], classes: int = 256) -> np.ndarray:
@@ -87,12 +98,19 @@ def _flips(places: np.ndarray) -> np.ndarray:
 
 
 def _signatures(counts: np.ndarray) -> np.ndarray:
-    """256 bits for each text, of which each of its characters flips one: two texts differ in no fewer characters than bits."""
+    """256 bits for each text, of which each of its characters flips one: two texts differ in no fewer characters than bits.
+
+    What tells texts apart best, such as a second ``a`` that half of them have, comes first, so that the bits of the first places are shared last.
+    """
     found = np.zeros((len(counts), 4), np.uint64)
-    places = np.random.default_rng(0).integers(0, 256, (counts.shape[1], _LEVELS))
-    for c in np.flatnonzero(counts.any(axis=0)):
-        first = np.vstack([np.zeros((1, 4), np.uint64), np.bitwise_xor.accumulate(_flips(places[c]), axis=0)])
-        found ^= first[np.minimum(counts[:, c], _LEVELS)]
+    used = np.flatnonzero(counts.any(axis=0))
+    levels = min(int(counts.max(initial=0)), _LEVELS)
+    share = np.array([(counts[:, used] >= level).mean(axis=0) for level in range(1, levels + 1)]).reshape(levels, len(used))
+    places = np.empty(share.size, np.int64)
+    places[np.argsort(np.abs(share.ravel() - 0.5), kind="stable")] = np.arange(share.size) % 256
+    for c, own in zip(used, places.reshape(share.shape).T):
+        first = np.vstack([np.zeros((1, 4), np.uint64), np.bitwise_xor.accumulate(_flips(own), axis=0)])
+        found ^= first[np.minimum(counts[:, c], levels)]
     return found
 
 
@@ -115,6 +133,20 @@ def _enough_common(counts: np.ndarray, size: np.ndarray, cut: int, start: int, t
     return found
 
 
+def _letter_groups(counts: np.ndarray) -> np.ndarray:
+    """How many characters of each group occur in each text: a column for each group."""
+    used = np.flatnonzero(counts.any(axis=0))
+    return (counts[:, used].astype(np.float32) @ (_GROUP[used, None] == np.arange(_GROUPS)).astype(np.float32)).astype(np.int32)
+
+
+def _few_set(flags: np.ndarray) -> np.ndarray:
+    """The places of the true values in flattened ``flags``, of which there are few: eight are looked at in one step."""
+    flat = flags.ravel()
+    whole = len(flat) & ~7
+    near = (np.flatnonzero(flat[:whole].view(np.uint64))[:, None] * 8 + np.arange(8)).ravel()
+    return np.concatenate([near[flat[near]], np.flatnonzero(flat[whole:]) + whole])
+
+
 def _possible_pairs(texts: list[str], rows: pa.StructArray, cut: int, threshold: float, most: int = 1 << 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The places of pairs that can be similar: one before ``cut`` with one from there on, or any two if nothing follows ``cut``."""
     size, new = np.array([len(t) for t in texts]), rows.field("new").to_numpy(zero_copy_only=False)
@@ -124,32 +156,28 @@ def _possible_pairs(texts: list[str], rows: pa.StructArray, cut: int, threshold:
         key = np.unique(key * len(part.dictionary) + part.indices.to_numpy(), return_inverse=True)[1]
     start = cut if cut < len(texts) else 0
     counts = _character_counts(texts)
+    groups = _letter_groups(counts)
+    # Texts with like characters follow each other, so that few others can be similar to any of some neighbours.
+    place = np.lexsort((*groups.T[::-1], key, np.arange(len(texts)) >= cut))
+    counts = counts[:, counts.any(axis=0)].astype(np.int32)[place]
+    size, new, key, groups = size[place], new[place], key[place], groups[place]
     apart = 1.0 - threshold
     words = next((n for most_flips, n in _FEW_FLIPS.items() if apart * 2 * np.median(size) <= most_flips), 0)
     if words:
         step, signatures = 32, _signatures(counts)
         short = np.bitwise_xor.reduce(signatures.reshape(len(texts), -1, words), axis=1).T.copy()
-        used = counts[:, counts.any(axis=0)].astype(np.float32)
+        used = counts.astype(np.float32)
         ones = np.ones(used.shape[1], np.float32)
     else:
         step, enough = 512, _enough_common(counts, size, cut, start, threshold)
-    reach = (2.0 - threshold) / threshold
-    held, pairs = [], 0
-    for s in range(0, cut, step):
-        some = slice(s, min(s + step, cut))
-        others = np.flatnonzero(np.isin(key[start:], key[some]) & (size[start:] <= size[some].max() * reach + _EPS)
-                                & (size[start:] * reach + _EPS >= size[some].min()))
-        if not start:
-            others = others[others > s]
-        if not len(others):
-            continue
-        if words:
-            flips = sum(np.bitwise_count(w[some, None] ^ w[start:][others]) for w in short)
-            possible = flips <= np.minimum(apart * (size[some].max() + size[start:][others]) + _EPS, 255).astype(np.uint8)
-        else:
-            possible = enough(some, others)
-        i, j = np.divmod(np.flatnonzero(possible), len(others))
-        i, j = i + s, others[j] + start
+    # Neighbours with equal keys and groups, and so equal lengths, are ruled out together.
+    alike = np.column_stack([key, groups])[start:]
+    first = np.flatnonzero(np.r_[True, (alike[1:] != alike[:-1]).any(axis=1)])
+    times = np.diff(np.r_[first, len(alike)])
+    alike_key, *columns = alike[first].T.copy()
+    left, left_each = apart * size[start:][first] + _EPS, apart * size[start:] + _EPS
+
+    def possible(i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kept = (key[i] == key[j]) & (new[i] | new[j]) & (size[i] + size[j] > 0) & (i < j)
         i, j = i[kept], j[kept]
         if words:
@@ -157,13 +185,36 @@ def _possible_pairs(texts: list[str], rows: pa.StructArray, cut: int, threshold:
             i, j = i[kept], j[kept]
             kept = 2 * (np.minimum(used[i], used[j]) @ ones) >= threshold * (size[i] + size[j]) - _EPS
             i, j = i[kept], j[kept]
-        held.append((i, j))
-        pairs += len(i)
-        if pairs >= most:
-            yield tuple(map(np.concatenate, zip(*held)))
-            held, pairs = [], 0
+        i, j = place[i], place[j]
+        return np.minimum(i, j), np.maximum(i, j)
+
+    held, pairs = [], 0
+    for s in range(0, cut, step):
+        some = slice(s, min(s + step, cut))
+        longest = size[some].max()
+        # A text differs from each of them at least by the characters that it has of a group beyond their most, or short of their least.
+        differ = sum(np.maximum(np.maximum(least - column, column - top), 0) for column, least, top in zip(columns, groups[some].min(axis=0), groups[some].max(axis=0)))
+        near = np.repeat((differ <= left + apart * longest) & (alike_key >= key[s]) & (alike_key <= key[some.stop - 1]), times)
+        if not start:
+            near[:s + 1] = False
+        every = np.flatnonzero(near)
+        for c in range(0, len(every), _AT_ONCE):
+            others = every[c:c + _AT_ONCE]
+            if words:
+                flips = np.bitwise_count(short[0][some, None] ^ short[0][start:][others])
+                for w in short[1:]:
+                    flips += np.bitwise_count(w[some, None] ^ w[start:][others])
+                found = _few_set(flips <= np.minimum(left_each[others] + apart * longest, 255).astype(np.uint8))
+            else:
+                found = _few_set(enough(some, others))
+            i, j = np.divmod(found, len(others))
+            held.append((i + s, others[j] + start))
+            pairs += len(i)
+            if pairs >= most:
+                yield possible(*map(np.concatenate, zip(*held)))
+                held, pairs = [], 0
     if pairs:
-        yield tuple(map(np.concatenate, zip(*held)))
+        yield possible(*map(np.concatenate, zip(*held)))
 
 
 def _ratios(texts: list[str], short: TextPairs, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -207,28 +258,44 @@ def _similar(rows: pa.StructArray, cut: int, threshold: float, upper: float | No
             yield first[found], second[found], forth[found], back[found]
 
 
-def _tiles(items: DataFrame, block: list[str], new: str | None, size: int) -> DataFrame:
-    """``tile, rows, blocks``: tiles of neighbours by block and length, the new items apart, and the lengths in each of their blocks."""
+def _with_letters(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``letters``: how many characters of each group the lower-cased ``value`` has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t.lower() for t in batch.column("value").to_pylist()]
+            found = pa.array(list(_letter_groups(_character_counts(texts))), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "letters"])
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("letters", T.ArrayType(T.IntegerType()))]))
+
+
+def _tiles(items: DataFrame, block: list[str], new: str | None, size: int | None) -> DataFrame:
+    """``tile, rows``: tiles of neighbours by block and characters, the new items apart."""
     order = items.schema["ord"].dataType
     fields = [f"ord.{f}" for f in order.names] if isinstance(order, T.StructType) else ["ord"]
     rows = items.dropna(subset=[*block, "value"]).select(
         F.array(*[F.col(c).cast("string") for c in block]).cast("array<string>").alias("key"), "id",
-        F.array(*[F.col(f).cast("long") for f in fields]).alias("order"), "value", (F.lit(True) if new is None else F.col(new)).alias("new"),
-        F.length(F.lower("value")).alias("size"))
+        F.array(*[F.col(f).cast("long") for f in fields]).alias("order"), "value", (F.lit(True) if new is None else F.col(new)).alias("new"))
     shared_dir(items.sparkSession)
-    ranked = global_rank(rows, [F.col("new"), F.col("key"), F.col("size"), F.col("id")], "rank")
+    ranked = global_rank(_with_letters(rows), [F.col("new"), F.col("key"), F.col("letters"), F.col("id")], "rank")
+    if size is None:
+        count, length = ranked.agg(F.count("*"), F.avg(F.length("value"))).first()
+        size = int(max(_TILE, min(count / 12, _TILE_LETTERS / max(length or 0, 32))))
     return ranked.groupBy(F.floor((F.col("rank") - 1) / size).alias("tile")).agg(
-        F.collect_list(F.struct("key", "id", "order", "value", "new", "size")).alias("rows")).checkpoint(eager=True)
+        F.collect_list(F.struct("key", "id", "order", "value", "new", "letters")).alias("rows")).checkpoint(eager=True)
 
 
 def _compared_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
     """``a, b`` with ``a <= b``: the tiles that can hold a similar pair with a new item."""
+    letters = [F.col("letters")[g] for g in range(_GROUPS)]
     blocks = tiles.select("tile", F.inline("rows")).groupBy("tile", "key").agg(
-        F.min("size").alias("least"), F.max("size").alias("most"), F.max("new").alias("new"))
-    side = lambda x: blocks.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("tile", "least", "most", "new")])
-    reach = lambda x: F.col(f"most_{x}") * F.lit((2.0 - threshold) / threshold) + F.lit(_EPS)
+        F.max(sum(letters[1:], letters[0])).alias("longest"), F.max("new").alias("new"),
+        *[F.min(n).alias(f"least{g}") for g, n in enumerate(letters)], *[F.max(n).alias(f"most{g}") for g, n in enumerate(letters)])
+    side = lambda x: blocks.select("key", *[F.col(c).alias(f"{c}_{x}") for c in blocks.columns if c != "key"])
+    differ = [F.greatest(F.col(f"least{g}_a") - F.col(f"most{g}_b"), F.col(f"least{g}_b") - F.col(f"most{g}_a"), F.lit(0)) for g in range(_GROUPS)]
     return side("a").join(side("b"), "key").where(
-        (F.col("tile_a") <= F.col("tile_b")) & (F.col("new_a") | F.col("new_b")) & (F.col("least_b") <= reach("a")) & (F.col("least_a") <= reach("b"))
+        (F.col("tile_a") <= F.col("tile_b")) & (F.col("new_a") | F.col("new_b"))
+        & (sum(differ[1:], differ[0]) <= F.lit(1.0 - threshold) * (F.col("longest_a") + F.col("longest_b")) + F.lit(_EPS))
     ).select(F.col("tile_a").alias("a"), F.col("tile_b").alias("b")).distinct()
 
 
@@ -239,7 +306,7 @@ def similar_pairs(
     upper: float | None = None,
     both_directions: bool = False,
     new: str | None = None,
-    tile: int = 8192,
+    tile: int | None = None,
 ) -> DataFrame:
     """Pairs of items with ``threshold <= sim(a, b) (< upper)``.
 

@@ -29,3 +29,11 @@ def test_report_follows_the_scorecard(spark, data_dir, tmp_path, table):
         assert (r.score, r.passes) == (score, card[d].passes)
         assert (r.rank, r.severity) == ((failing.index(d) + 1, "high" if score < 70 else "medium") if d in failing else (None, None))
         assert r.priority == (None if d == "overall" or score >= 95 else "high" if score < 80 else "medium")
+
+
+def test_report_compares_the_spellings_of_each_column_once(spark, data_dir, monkeypatch):
+    events = spark.read.parquet(f"{data_dir}/sf0.001/event_records.parquet")
+    compared, join = [], assess.similar_pairs
+    monkeypatch.setattr(assess, "similar_pairs", lambda items, *a, **b: compared.append(items) or join(items, *a, **b))
+    report.quality_report(events)
+    assert len(compared) == len(assess.SPELLINGS)

@@ -12,6 +12,7 @@ from tidemark.functions import rules
 from tidemark.functions.expressions import nan_to_null
 from tidemark.functions.frames import attach_scalars
 from tidemark.operators import assess
+from tidemark.session import shared_dir
 
 #: The form of the document.
 REPORT = """
@@ -22,8 +23,8 @@ REPORT = """
 """
 
 
-def report_metrics(events: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """``dimension, metric, value``: what each score is made of."""
+def report_metrics(events: DataFrame, areas: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """``dimension, metric, value``: what each score is made of; ``areas`` are the consistency areas of ``events``."""
     part = lambda dimension, df, metric, value: df.select(
         F.lit(dimension).alias("dimension"), metric.alias("metric"), nan_to_null(value.cast("double")).alias("value"))
     named = lambda *columns: F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in columns])).alias("m")
@@ -33,7 +34,7 @@ def report_metrics(events: DataFrame, as_of: datetime | None = None) -> DataFram
         part("completeness", assess.field_completeness(events), F.concat(F.lit("complete_pct "), "field"), F.col("pct")),
         part("uniqueness", assess.exact_duplicates(events), F.concat(F.lit("repeated_rows "), "column"), F.col("members")),
         part("validity", assess.validity_checks(events), F.concat(F.lit("valid_pct "), "check"), F.col("pct")),
-        part("consistency", assess.consistency_areas(events), F.concat(F.lit("score "), "area"), F.col("score")),
+        part("consistency", areas, F.concat(F.lit("score "), "area"), F.col("score")),
         part("timeliness", timely[0], F.concat(F.lit("age_days "), "m.metric"), F.col("m.value")),
         part("timeliness", timely[1], F.concat(F.lit("lag_hours "), "m.metric"), F.col("m.value"))])
 
@@ -47,8 +48,10 @@ def quality_report(events: DataFrame, as_of: datetime | None = None) -> DataFram
     dimensions = [*rules.DIMENSIONS, "overall"]
     place = F.array_position(F.array(*map(F.lit, dimensions)), F.col("dimension"))
     pairs = F.map_from_entries(F.array_sort(F.collect_list(F.struct("metric", "value"))))
-    metrics = report_metrics(events, as_of).groupBy("dimension").agg(pairs.alias("metrics"))
-    card = assess.quality_scorecard(events, as_of).join(metrics, "dimension", "left").select(
+    shared_dir(events.sparkSession)
+    areas = assess.consistency_areas(events).checkpoint(eager=True)
+    metrics = report_metrics(events, areas, as_of).groupBy("dimension").agg(pairs.alias("metrics"))
+    card = assess.quality_scorecard(events, as_of, areas=areas).join(metrics, "dimension", "left").select(
         place.alias("place"), "dimension", "score", "passes", F.coalesce("metrics", F.create_map().cast("map<string, double>")).alias("metrics"))
     scores = card.agg(F.array_sort(F.collect_list(F.struct("place", "dimension", "score", "passes", F.map_entries("metrics").alias("metrics")))).alias("scores"))
     single = F.filter("scores", lambda s: s["dimension"] != "overall")
